@@ -1,0 +1,65 @@
+"""Reference SQL for checking the Spark jobs against an independent engine.
+
+Each ``<name>.sql`` file beside the job modules states, in plain SQL over the
+staging tables, what one job returns. A statement may name other relations
+(for example ``fact_orders`` names the dimensions); :func:`statement` inlines
+those as common table expressions so every statement runs on the staging
+tables alone. ``{AS_OF}`` and the other ``{...}`` tokens are the job
+parameters, filled in as SQL literals.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+# Relations each reference statement reads besides the staging tables.
+DEPENDS_ON: dict[str, list[str]] = {
+    "dim_customer": [],
+    "dim_product": [],
+    "dim_merchant": [],
+    "dim_staff": [],
+    "dim_campaign": [],
+    "dim_date": [],
+    "fact_orders": ["dim_customer", "dim_product", "dim_merchant", "dim_staff", "dim_campaign"],
+    "fact_campaign_performance": ["dim_campaign"],
+}
+
+
+def sql_text(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _ordered(name: str, seen: list[str]) -> list[str]:
+    for dep in DEPENDS_ON.get(name, []):
+        _ordered(dep, seen)
+    if name not in seen:
+        seen.append(name)
+    return seen
+
+
+def _literal(value) -> str:
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value:%Y-%m-%d %H:%M:%S}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value:%Y-%m-%d}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
+def statement(name: str, as_of: dt.datetime, **params) -> str:
+    """A self-contained statement for ``name`` over the staging tables."""
+    values = {"AS_OF": _literal(as_of)}
+    values.update({k.upper(): _literal(v) for k, v in params.items()})
+    parts = []
+    for rel in _ordered(name, []):
+        body = sql_text(rel)
+        for token, lit in values.items():
+            body = body.replace("{" + token + "}", lit)
+        body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+        parts.append((rel, body))
+    ctes = ",\n".join(f"{rel} AS (\n{body}\n)" for rel, body in parts)
+    return f"WITH {ctes}\nSELECT * FROM {name}"
