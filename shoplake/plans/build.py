@@ -123,3 +123,44 @@ def fact_campaign_performance(wh: Warehouse) -> DataFrame:
 
 def fact_report(fact: DataFrame) -> DataFrame:
     return fact.select(*FX.FACT_ORDER_COLUMNS)
+
+
+# --------------------------------------------------------------------- marts
+def orders_with_dimensions(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored("orders_with_dimensions", lambda: M.orders_with_dimensions(
+        fact_orders(wh), dim_date(wh), entity_dims(wh), broadcast_rows(wh)))
+
+
+def daily_sales(wh: Warehouse) -> DataFrame:
+    """The daily sales mart, stored in full after the fact load."""
+    from shoplake.plans import marts as M
+    return wh.stored("daily_sales", lambda: M.daily_sales(fact_orders(wh), dim_date(wh)))
+
+
+def daily_sales_gross(wh: Warehouse, since: str = "2020-01-01") -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored(f"daily_sales_gross_{since}", lambda: M.daily_sales_gross(fact_orders(wh), dim_date(wh), since))
+
+
+def dashboard_summary(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored("dashboard_summary", lambda: M.dashboard_summary(
+        fact_orders(wh), dim_date(wh), fact_campaign_performance(wh)))
+
+
+def customer_segments(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored("customer_segments", lambda: M.customer_segments(fact_orders(wh), dim_customer(wh)))
+
+
+def merchant_performance(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored("merchant_performance", lambda: M.merchant_performance(
+        fact_orders(wh), dim_merchant(wh), broadcast_rows(wh)))
+
+
+def campaign_effectiveness(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import marts as M
+    return wh.stored("campaign_effectiveness", lambda: M.campaign_effectiveness(
+        fact_campaign_performance(wh), dim_campaign(wh), fact_orders(wh), broadcast_rows(wh)))

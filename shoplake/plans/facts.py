@@ -172,7 +172,7 @@ def fact_orders(headers, lines, assignments, delays, transactions, dims: dict[st
         "header_rows", F.coalesce("asg_rows", F.lit(0)).alias("assignment_rows"),
         F.coalesce("dly_rows", F.lit(0)).alias("delay_rows"),
         F.coalesce("txn_rows", F.lit(0)).alias("campaign_rows"),
-        F.trunc(F.col("transaction_date"), "month").alias("order_month"),
+        F.trunc(F.col("transaction_date"), "month").alias("order_month_start"),
     )
 
 

@@ -25,6 +25,13 @@ DEPENDS_ON: dict[str, list[str]] = {
     "dim_date": [],
     "fact_orders": ["dim_customer", "dim_product", "dim_merchant", "dim_staff", "dim_campaign"],
     "fact_campaign_performance": ["dim_campaign"],
+    "orders_with_dimensions": ["fact_orders", "dim_date"],
+    "daily_sales": ["fact_orders", "dim_date"],
+    "daily_sales_gross": ["fact_orders", "dim_date"],
+    "dashboard_summary": ["fact_orders", "dim_date", "fact_campaign_performance"],
+    "customer_segments": ["fact_orders"],
+    "merchant_performance": ["fact_orders"],
+    "campaign_effectiveness": ["fact_orders", "fact_campaign_performance"],
 }
 
 

@@ -52,3 +52,19 @@ def test_dimension_keys_are_distinct(setup):
         assert df.select(key).distinct().count() == df.count()
         ident = key.replace("_key", "_id")
         assert df.select(ident).distinct().count() == df.count()
+
+
+MARTS = ["orders_with_dimensions", "daily_sales", "dashboard_summary", "customer_segments",
+         "merchant_performance", "campaign_effectiveness"]
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_mart_matches_reference(setup, name):
+    wh, con = setup
+    assert_same_rows(getattr(B, name)(wh), con, statement(name, wh.as_of))
+
+
+def test_daily_sales_gross_matches_reference(setup):
+    wh, con = setup
+    assert_same_rows(B.daily_sales_gross(wh, "2020-01-01"), con,
+                     statement("daily_sales_gross", wh.as_of, since=__import__("datetime").date(2020, 1, 1)))
