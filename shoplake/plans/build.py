@@ -164,3 +164,59 @@ def campaign_effectiveness(wh: Warehouse) -> DataFrame:
     from shoplake.plans import marts as M
     return wh.stored("campaign_effectiveness", lambda: M.campaign_effectiveness(
         fact_campaign_performance(wh), dim_campaign(wh), fact_orders(wh), broadcast_rows(wh)))
+
+
+# ---------------------------------------------------------------------- ROAS
+def costed_campaigns(wh: Warehouse) -> DataFrame:
+    """The campaign dimension with costs from the warehouse's cost list, stored."""
+    from shoplake.plans import roas as R
+
+    def build() -> DataFrame:
+        return R.assign_campaign_costs(dim_campaign(wh), wh.campaign_costs, wh.as_of)
+    with wh._lock:
+        if not wh.is_stored("dim_campaign_costed"):
+            costed = wh.store("dim_campaign_costed", build())
+            # the stored campaign dimension now carries the cost columns
+            wh.store("dim_campaign", costed)
+        return wh._stored["dim_campaign_costed"]
+
+
+def campaign_cost_ledger(wh: Warehouse) -> DataFrame:
+    """The cost ledger after appending this load's entries that it lacks."""
+    from shoplake.plans import roas as R
+    with wh._lock:
+        if wh.is_stored("fact_campaign_cost_loaded"):
+            return wh._stored["fact_campaign_cost"]
+        previous = wh._stored.get("fact_campaign_cost")
+        entries = R.cost_ledger_entries(costed_campaigns(wh), wh.as_of)
+        ledger = wh.store("fact_campaign_cost", R.append_missing_entries(previous, entries))
+        wh._stored["fact_campaign_cost_loaded"] = ledger
+        return ledger
+
+
+def campaign_roas(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import roas as R
+    return wh.stored("campaign_roas", lambda: R.campaign_roas(campaign_effectiveness(wh), costed_campaigns(wh)))
+
+
+def campaign_roas_detailed(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import roas as R
+    return wh.stored("campaign_roas_detailed", lambda: R.campaign_roas_detailed(
+        fact_campaign_performance(wh), costed_campaigns(wh), fact_orders(wh), campaign_cost_ledger(wh),
+        broadcast_rows(wh)))
+
+
+def monthly_roas(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import roas as R
+    return wh.stored("monthly_roas", lambda: R.monthly_roas(
+        fact_orders(wh), fact_campaign_performance(wh), costed_campaigns(wh), broadcast_rows(wh)))
+
+
+def roas_trends(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import roas as R
+    return wh.stored("roas_trends", lambda: R.roas_trends(monthly_roas(wh)))
+
+
+def roas_consistency(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import roas as R
+    return wh.stored("roas_consistency", lambda: R.roas_consistency(monthly_roas(wh)))

@@ -80,6 +80,8 @@ class Warehouse:
         self.calendar = calendar
         self._staging_reader = staging_reader
         self._stored: dict[str, DataFrame] = {}
+        self._versions: dict[str, int] = {}
+        self.campaign_costs: DataFrame | None = None
         self._lock = threading.RLock()
         self.reports: dict[str, dict] = {}
 
@@ -111,16 +113,26 @@ class Warehouse:
 
     # --------------------------------------------------------------- outputs
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the current version of table ``name``."""
+        return f"{self.root}/{name}/v{self._versions.get(name, 0)}"
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the stored table ``name`` with ``df`` and return it as read back."""
+        """Replace the stored table ``name`` with ``df`` and return it as read back.
+
+        Each replacement is written to a new version folder and then switched
+        to, so a table can be rebuilt from its own previous version (Parquet
+        cannot overwrite a path that the same job reads).
+        """
+        with self._lock:
+            version = self._versions.get(name, 0) + 1
+        target = f"{self.root}/{name}/v{version}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        stored = self.spark.read.parquet(self.path(name))
+        writer.parquet(target)
+        stored = self.spark.read.parquet(target)
         with self._lock:
+            self._versions[name] = version
             self._stored[name] = stored
         return stored
 
