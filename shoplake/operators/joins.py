@@ -21,5 +21,5 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
 
 def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    right = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    right = F.broadcast(lookup) if max_rows > 0 and fits_broadcast(lookup, max_rows) else lookup
     return left.join(right, on, how)

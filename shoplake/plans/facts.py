@@ -206,3 +206,85 @@ FACT_CAMPAIGN_COLUMNS = [
     "campaign_perf_key", "order_id", "campaign_id", "transaction_date_key", "availed",
     "estimated_arrival", "conversion_flag", "created_at",
 ]
+
+
+# --------------------------------------------------------------- legacy fact
+UNKNOWN_KEY = -1
+LEGACY_ON_TIME_DAYS = 3
+
+
+def fact_sales_legacy(headers, lines, delays, assignments, dims: dict[str, DataFrame], max_rows: int) -> DataFrame:
+    """One row per dated order from its first line: price x quantity, -1 for unknown ids."""
+    h = first_header(headers)
+    line = first_row(lines, ["product_id", "price", "quantity"],
+                     ["unnamed_0", "product_id", "product_name", "price", "quantity", "source_file", "loaded_at"],
+                     "ln")
+    rows = (h.join(line, "order_id", "left").join(first_delay(delays), "order_id", "left")
+            .join(first_assignment(assignments), "order_id", "left"))
+    qty = clean_quantity("ln_quantity")
+    price = F.col("ln_price")
+    total = F.coalesce((price * qty).cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)"))
+    rows = rows.withColumns({
+        "customer_ref": strict_id("user_id", PREFIXES["user"]),
+        "product_ref": embedded_id("ln_product_id", PREFIXES["product"]),
+        "merchant_ref": strict_id("asg_merchant_id", PREFIXES["merchant"]),
+        "staff_ref": strict_id("asg_staff_id", PREFIXES["staff"]),
+    })
+    for entity in ("customer", "product", "merchant", "staff"):
+        rows = resolve_dimension(rows, dims[entity], entity, max_rows)
+    unknown = F.lit(UNKNOWN_KEY)
+    return rows.select(
+        "order_id", F.col("transaction_date").alias("order_date"),
+        F.coalesce("customer_id", unknown).alias("customer_key_id"),
+        F.coalesce("product_id", unknown).alias("product_key_id"),
+        F.coalesce("merchant_id", unknown).alias("merchant_key_id"),
+        F.coalesce("staff_id", unknown).alias("staff_key_id"),
+        qty.alias("quantity"), price.cast("decimal(10,2)").alias("unit_price"),
+        total.alias("total_amount"), total.alias("net_amount"),
+        (F.col("dly_delay_in_days") <= LEGACY_ON_TIME_DAYS).alias("on_time"),
+    )
+
+
+# ------------------------------------------------------------ line-grain fact
+def fact_order_lines(headers, lines, dim_product: DataFrame, max_rows: int) -> DataFrame:
+    """One row per line of a dated order, repeats kept; product kept only if current."""
+    h = first_header(headers).select("order_id", "transaction_date")
+    products = dim_product.where(F.col("is_current")).select(
+        F.col("product_id").alias("product_ref"), "product_id")
+    rows = lines.join(h, "order_id").withColumn("product_ref", embedded_id("product_id", PREFIXES["product"])) \
+        .drop("product_id")
+    rows = lookup_join(rows, products, "product_ref", "left", max_rows)
+    qty = clean_quantity("quantity")
+    return rows.select(
+        "order_id", F.col("unnamed_0").alias("line_ordinal"), "product_id", qty.alias("quantity"),
+        F.col("price").cast("decimal(10,2)").alias("price"),
+        (F.col("price") * qty).cast("decimal(14,2)").alias("line_total"),
+        date_key("transaction_date").alias("order_date_key"),
+        F.trunc("transaction_date", "month").alias("order_month"),
+    )
+
+
+# ------------------------------------------------------------ operations fact
+ON_TIME_HOURS = 48
+
+
+def fact_operations(operations: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per order: date key, delivery status, carrier, warehouse, processing hours, on-time flag.
+
+    ``operations`` has order_id, delivery_status, logistics_provider,
+    warehouse and processing_time (hours); an order is on time when it was
+    delivered within 48 hours.
+    """
+    h = first_header(headers).select("order_id", "transaction_date")
+    ops = operations.groupBy("order_id").agg(F.min(F.struct(
+        *nulls_last("delivery_status", "logistics_provider", "warehouse", "processing_time"))).alias("o"))
+    ops = ops.select("order_id", F.col("o.delivery_status").alias("delivery_status"),
+                     F.col("o.logistics_provider").alias("logistics_provider"),
+                     F.col("o.warehouse").alias("warehouse"), F.col("o.processing_time").alias("processing_time"))
+    rows = h.join(ops, "order_id", "left")
+    status = F.initcap(F.lower(F.col("delivery_status")))
+    return rows.select(
+        "order_id", date_key("transaction_date").alias("order_date_key"), status.alias("delivery_status"),
+        "logistics_provider", "warehouse", F.col("processing_time").cast("int").alias("processing_time_hours"),
+        ((status == "Delivered") & (F.col("processing_time") <= ON_TIME_HOURS)).alias("on_time_delivery"),
+    )

@@ -218,3 +218,228 @@ def performance_alerts(wh: Warehouse) -> DataFrame:
 
 def columns(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
+
+
+# -------------------------------------------------------------- cleansing
+def parse_business_keys(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    wh = open_warehouse(spark, staging_dir)
+    return C.parse_business_keys(wh.source("order_headers"), wh.source("order_lines"),
+                                 wh.source("order_assignments"), wh.source("campaign_transactions"))
+
+
+def clean_quantities(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    return C.clean_quantities(open_warehouse(spark, staging_dir).source("order_lines"))
+
+
+def resolve_arrival_dates(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    return C.resolve_arrival_dates(open_warehouse(spark, staging_dir).source("order_headers"))
+
+
+def classify_deliveries(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    wh = open_warehouse(spark, staging_dir)
+    return C.classify_deliveries(wh.source("order_headers"), wh.source("delivery_delays"))
+
+
+def standardize_staging(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    return C.standardize_transactions(open_warehouse(spark, staging_dir).source("campaign_transactions"))
+
+
+def dedupe_products(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import dimensions as D
+    return D.dedupe_products(open_warehouse(spark, staging_dir).source("product_catalog"))
+
+
+def conform_profiles(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import cleansing as C
+    return C.conform_profiles(open_warehouse(spark, staging_dir).source("customer_profiles"))
+
+
+# ---------------------------------------------------------------- quality
+def staging_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    from shoplake.plans.warehouse import STAGING_TABLES
+    return {t: wh.source(t) for t in STAGING_TABLES}
+
+
+def table_row_counts(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.table_row_counts(staging_tables(open_warehouse(spark, staging_dir)))
+
+
+REQUIRED_TABLES = (
+    "order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions",
+    "campaign_master", "product_catalog", "merchant_master", "staff_master", "customer_profiles",
+    "customer_jobs", "customer_cards", "dim_region",
+)
+
+
+def min_rows_checks(wh: Warehouse, required=REQUIRED_TABLES, min_rows: int = 1) -> DataFrame:
+    from shoplake.plans import quality as Q
+    tables = {t: (wh.source(t) if wh.has_source(t) else None) for t in required}
+    return Q.check_min_rows(wh.spark, tables, min_rows)
+
+
+def check_min_rows(spark, staging_dir) -> DataFrame:
+    return min_rows_checks(open_warehouse(spark, staging_dir))
+
+
+def check_nulls(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.check_nulls(B.fact_orders(open_warehouse(spark, staging_dir)))
+
+
+def check_duplicate_keys(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.check_duplicate_keys(open_warehouse(spark, staging_dir).source)
+
+
+def foreign_key_checks(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.check_foreign_keys(B.fact_orders(wh), B.entity_dims(wh), B.dim_date(wh), wh.source,
+                                B.broadcast_rows(wh))
+
+
+def check_foreign_keys(spark, staging_dir) -> DataFrame:
+    return foreign_key_checks(open_warehouse(spark, staging_dir))
+
+
+def check_business_rules(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.check_business_rules(B.fact_orders(open_warehouse(spark, staging_dir)), REPORT_DAY)
+
+
+def all_checks(wh: Warehouse) -> DataFrame:
+    from shoplake.plans import quality as Q
+    cols = Q.CHECK_COLUMNS
+    return Q.union_all([
+        min_rows_checks(wh).select(*cols),
+        Q.check_nulls(B.fact_orders(wh)).select(*cols),
+        Q.check_duplicate_keys(wh.source).select(*cols),
+        foreign_key_checks(wh).select(*cols),
+        Q.check_business_rules(B.fact_orders(wh), REPORT_DAY).select(*cols),
+    ])
+
+
+def quality_verdict(wh: Warehouse) -> DataFrame:
+    """The severity report; failed checks are appended to the stored issues table."""
+    from shoplake.plans import quality as Q
+    checks = wh.store("quality_checks", all_checks(wh))
+    issues = Q.issues_to_record(checks, wh.as_of)
+    previous = wh._stored.get("data_quality_issues")
+    wh.store("data_quality_issues", issues if previous is None else previous.unionByName(issues))
+    return Q.quality_report(checks)
+
+
+def quality_report(spark, staging_dir) -> DataFrame:
+    return quality_verdict(open_warehouse(spark, staging_dir))
+
+
+def profile_table(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    tables = staging_tables(open_warehouse(spark, staging_dir))
+    return Q.union_all([Q.profile_table(name, df) for name, df in tables.items()])
+
+
+KEY_COLUMNS = [("order_lines", "product_id"), ("order_lines", "order_id"), ("order_assignments", "merchant_id"),
+               ("order_assignments", "order_id"), ("campaign_transactions", "campaign_id"),
+               ("campaign_transactions", "order_id"), ("delivery_delays", "order_id")]
+
+
+def top_repeated_keys(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.union_all([Q.top_repeated_keys(wh.source(t), t, c) for t, c in KEY_COLUMNS])
+
+
+def audit_id_patterns(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.audit_id_patterns(wh.source("campaign_transactions"), wh.source("campaign_master"), B.broadcast_rows(wh))
+
+
+def dimension_load_summary(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.dimension_load_summary(B.entity_dims(wh), B.dim_date(wh))
+
+
+def fact_load_summary(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.fact_load_summary(B.fact_orders(open_warehouse(spark, staging_dir)))
+
+
+def warehouse_metrics(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.warehouse_metrics(B.entity_dims(wh), B.fact_orders(wh), REPORT_DAY)
+
+
+def campaign_flow_audit(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.campaign_flow_audit(wh.source("campaign_transactions"), wh.source("campaign_master"),
+                                 B.dim_campaign(wh), B.fact_campaign_performance(wh), B.fact_orders(wh))
+
+
+def reconcile_layers(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    wh = open_warehouse(spark, staging_dir)
+    return Q.reconcile_layers(wh.source("order_headers"), wh.source("campaign_transactions"),
+                              B.fact_orders(wh), B.fact_campaign_performance(wh), B.daily_sales(wh))
+
+
+def check_volume_anomalies(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import quality as Q
+    return Q.check_volume_anomalies(B.daily_sales(open_warehouse(spark, staging_dir)))
+
+
+# ---------------------------------------------------------- other facts
+def fact_sales_legacy(spark, staging_dir) -> DataFrame:
+    """The legacy sales fact, upserted into its stored table by order id."""
+    from shoplake.operators.tables import upsert
+    wh = open_warehouse(spark, staging_dir)
+    rows = FX.fact_sales_legacy(wh.source("order_headers"), wh.source("order_lines"), wh.source("delivery_delays"),
+                                wh.source("order_assignments"), B.entity_dims(wh), B.broadcast_rows(wh))
+    previous = wh._stored.get("fact_sales")
+    return wh.store("fact_sales", rows if previous is None else upsert(previous, rows, "order_id"))
+
+
+def fact_order_lines(spark, staging_dir) -> DataFrame:
+    wh = open_warehouse(spark, staging_dir)
+    stored = wh.stored("fact_order_lines", lambda: FX.fact_order_lines(
+        wh.source("order_headers"), wh.source("order_lines"), B.dim_product(wh), B.broadcast_rows(wh)),
+        partition_by=["order_month"])
+    return stored.select("order_id", "line_ordinal", "product_id", "quantity", "price", "line_total",
+                         "order_date_key")
+
+
+def fact_operations(spark, staging_dir) -> DataFrame:
+    """Operations fact; its delivery input is derived from the delay exports with Spark."""
+    from shoplake.plans import cleansing as C
+    wh = open_warehouse(spark, staging_dir)
+    deliveries = C.classify_deliveries(wh.source("order_headers"), wh.source("delivery_delays"))
+    operations = deliveries.select("order_id", "delivery_status", "logistics_provider",
+                                   F.lit(None).cast("string").alias("warehouse"),
+                                   F.col("processing_time_hours").alias("processing_time"))
+    return FX.fact_operations(operations, wh.source("order_headers"))
+
+
+# ------------------------------------------------------------- approximate
+def approx_daily_customers(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import approx as A
+    return A.approx_daily_customers(open_warehouse(spark, staging_dir).source("order_headers"))
+
+
+def approx_processing_quantiles(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import approx as A
+    return A.approx_processing_quantiles(B.orders_with_dimensions(open_warehouse(spark, staging_dir)))
+
+
+def approx_profile_distinct(spark, staging_dir) -> DataFrame:
+    from shoplake.plans import approx as A
+    wh = open_warehouse(spark, staging_dir)
+    return A.approx_profile_distinct({t: wh.source(t) for t in ("order_lines", "order_headers", "order_assignments")})
