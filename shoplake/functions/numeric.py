@@ -33,14 +33,18 @@ def round_ratio(numerator, denominator, scale: int, dtype: str) -> Column:
 
     Both arguments must be whole numbers (counts, or amounts turned into
     :func:`units`). Null when either is null or the denominator is zero.
+    Computed as floor((2|n| + |d|) / 2|d|) with an exact integer floor, then
+    signed and scaled back.
     """
-    n = (col_of(numerator).cast(WHOLE) * F.lit(10**scale)).cast(WHOLE)
+    n = col_of(numerator).cast(WHOLE)
     d = col_of(denominator).cast(WHOLE)
     abs_d = F.abs(d)
-    magnitude = _floor_div(F.abs(n) * 2 + abs_d, abs_d * 2)
-    signed = magnitude * (F.signum(n) * F.signum(d)).cast("int")
+    top = (F.abs(n) * (2 * 10**scale) + abs_d).cast(WHOLE)
+    magnitude = _floor_div(top, (abs_d * 2).cast(WHOLE))
+    negative = (n < 0) != (d < 0)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
     value = (signed / F.lit(10**scale)).cast(dtype)
-    return F.when(d.isNull() | n.isNull() | (d == 0), F.lit(None).cast(dtype)).otherwise(value)
+    return F.when(d != 0, value)
 
 
 def round_mean(total, count, dtype: str = "decimal(18,2)", scale: int = 2, total_scale: int = 2) -> Column:

@@ -1,9 +1,10 @@
 """Joins to lookup tables with a size-checked broadcast.
 
-A lookup side is broadcast only after counting it: under the row limit it
-ships to every executor and the large side is not shuffled; over it, Spark
-plans an ordinary shuffle join (with AQE's skew handling). The count runs on
-the lookup side only, which is a small or already stored table.
+A lookup side is broadcast only when Catalyst's size estimate for it (file
+sizes of the scanned tables, carried through the plan) is under the limit;
+otherwise Spark plans an ordinary shuffle join, with AQE's skew handling.
+The estimate costs no job and only ever overstates filtered or aggregated
+sides, so the check is conservative.
 """
 
 from __future__ import annotations
@@ -11,15 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's upper estimate of ``df``'s size in bytes."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = stats.sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return estimated_bytes(df) <= max_bytes
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    right = F.broadcast(lookup) if max_rows > 0 and fits_broadcast(lookup, max_rows) else lookup
+                max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``left`` joined to ``lookup``, broadcasting the lookup when its estimate fits ``max_bytes``."""
+    right = F.broadcast(lookup) if max_bytes > 0 and fits_broadcast(lookup, max_bytes) else lookup
     return left.join(right, on, how)

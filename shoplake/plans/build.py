@@ -7,6 +7,8 @@ once. Marts therefore scan the stored fact rather than re-running its joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ from shoplake.plans import dimensions as D
 from shoplake.plans import facts as FX
 from shoplake.plans.warehouse import Warehouse
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class DuplicateOrderError(RuntimeError):
     """The order fact would hold an order id twice."""
 
 
-def broadcast_rows(wh: Warehouse) -> int:
-    return getattr(wh, "max_broadcast_rows", MAX_BROADCAST_ROWS)
+def broadcast_bytes(wh: Warehouse) -> int:
+    return getattr(wh, "max_broadcast_bytes", MAX_BROADCAST_BYTES)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -45,7 +47,7 @@ def dim_product(wh: Warehouse) -> DataFrame:
 def dim_merchant(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_merchant", lambda: D.with_surrogate_key(
         D.dim_merchant(wh.source("order_assignments"), wh.source("merchant_master"), wh.as_of,
-                       broadcast_rows(wh)), "merchant_key"))
+                       broadcast_bytes(wh)), "merchant_key"))
 
 
 def dim_staff(wh: Warehouse) -> DataFrame:
@@ -56,17 +58,18 @@ def dim_staff(wh: Warehouse) -> DataFrame:
 def dim_campaign(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_campaign", lambda: D.with_surrogate_key(
         D.dim_campaign(wh.source("campaign_transactions"), wh.source("campaign_master"), wh.as_of,
-                       broadcast_rows(wh)), "campaign_key"))
+                       broadcast_bytes(wh)), "campaign_key"))
 
 
 def entity_dims(wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "customer": dim_customer(wh),
-        "product": dim_product(wh),
-        "merchant": dim_merchant(wh),
-        "staff": dim_staff(wh),
-        "campaign": dim_campaign(wh),
-    }
+    """The five entity dimensions, built concurrently on first use (they are independent jobs)."""
+    builders = {"customer": dim_customer, "product": dim_product, "merchant": dim_merchant,
+                "staff": dim_staff, "campaign": dim_campaign}
+    missing = [name for name in builders if not wh.is_stored(f"dim_{name}")]
+    if len(missing) > 1:
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(lambda name: builders[name](wh), missing))
+    return {name: build(wh) for name, build in builders.items()}
 
 
 # --------------------------------------------------------------------- facts
@@ -85,7 +88,7 @@ def fact_orders(wh: Warehouse) -> DataFrame:
         written = Observation("fact_orders")
         fact = FX.fact_orders(wh.source("order_headers"), wh.source("order_lines"),
                               wh.source("order_assignments"), wh.source("delivery_delays"),
-                              wh.source("campaign_transactions"), dims, wh.as_of, broadcast_rows(wh),
+                              wh.source("campaign_transactions"), dims, wh.as_of, broadcast_bytes(wh),
                               header_observation=orders_seen)
         fact = fact.observe(
             written,
@@ -118,7 +121,7 @@ def numbered_transactions(wh: Warehouse) -> DataFrame:
 
 def fact_campaign_performance(wh: Warehouse) -> DataFrame:
     return wh.stored("fact_campaign_performance", lambda: FX.fact_campaign_performance(
-        numbered_transactions(wh), dim_campaign(wh), wh.as_of, broadcast_rows(wh)))
+        numbered_transactions(wh), dim_campaign(wh), wh.as_of, broadcast_bytes(wh)))
 
 
 def fact_report(fact: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def fact_report(fact: DataFrame) -> DataFrame:
 def orders_with_dimensions(wh: Warehouse) -> DataFrame:
     from shoplake.plans import marts as M
     return wh.stored("orders_with_dimensions", lambda: M.orders_with_dimensions(
-        fact_orders(wh), dim_date(wh), entity_dims(wh), broadcast_rows(wh)))
+        fact_orders(wh), dim_date(wh), entity_dims(wh), broadcast_bytes(wh)))
 
 
 def daily_sales(wh: Warehouse) -> DataFrame:
@@ -157,13 +160,13 @@ def customer_segments(wh: Warehouse) -> DataFrame:
 def merchant_performance(wh: Warehouse) -> DataFrame:
     from shoplake.plans import marts as M
     return wh.stored("merchant_performance", lambda: M.merchant_performance(
-        fact_orders(wh), dim_merchant(wh), broadcast_rows(wh)))
+        fact_orders(wh), dim_merchant(wh), broadcast_bytes(wh)))
 
 
 def campaign_effectiveness(wh: Warehouse) -> DataFrame:
     from shoplake.plans import marts as M
     return wh.stored("campaign_effectiveness", lambda: M.campaign_effectiveness(
-        fact_campaign_performance(wh), dim_campaign(wh), fact_orders(wh), broadcast_rows(wh)))
+        fact_campaign_performance(wh), dim_campaign(wh), fact_orders(wh), broadcast_bytes(wh)))
 
 
 # ---------------------------------------------------------------------- ROAS
@@ -203,13 +206,13 @@ def campaign_roas_detailed(wh: Warehouse) -> DataFrame:
     from shoplake.plans import roas as R
     return wh.stored("campaign_roas_detailed", lambda: R.campaign_roas_detailed(
         fact_campaign_performance(wh), costed_campaigns(wh), fact_orders(wh), campaign_cost_ledger(wh),
-        broadcast_rows(wh)))
+        broadcast_bytes(wh)))
 
 
 def monthly_roas(wh: Warehouse) -> DataFrame:
     from shoplake.plans import roas as R
     return wh.stored("monthly_roas", lambda: R.monthly_roas(
-        fact_orders(wh), fact_campaign_performance(wh), costed_campaigns(wh), broadcast_rows(wh)))
+        fact_orders(wh), fact_campaign_performance(wh), costed_campaigns(wh), broadcast_bytes(wh)))
 
 
 def roas_trends(wh: Warehouse) -> DataFrame:

@@ -178,7 +178,7 @@ def dim_product(products, as_of) -> DataFrame:
 
 
 # ------------------------------------------------------------------ merchant
-def dim_merchant(assignments: DataFrame, merchants: DataFrame, as_of, broadcast_rows: int) -> DataFrame:
+def dim_merchant(assignments: DataFrame, merchants: DataFrame, as_of, broadcast_bytes: int) -> DataFrame:
     """Merchants that appear on orders, named from the merchant list."""
     from shoplake.operators.joins import lookup_join
 
@@ -188,7 +188,7 @@ def dim_merchant(assignments: DataFrame, merchants: DataFrame, as_of, broadcast_
             .withColumn("id", strict_id("merchant_id", prefix))
             .where(F.col("id").isNotNull()))
     names = merchants.select("merchant_id", F.col("name").alias("master_name"))
-    named = lookup_join(seen, names, "merchant_id", "left", broadcast_rows)
+    named = lookup_join(seen, names, "merchant_id", "left", broadcast_bytes)
     named = named.withColumn("merchant_name", F.coalesce("master_name", F.lit(UNKNOWN_MERCHANT)))
     picked = named.groupBy("id").agg(
         F.min(F.struct(F.col("merchant_id"), F.col("merchant_name"))).alias("w"))
@@ -212,7 +212,7 @@ def dim_staff(staff: DataFrame, as_of) -> DataFrame:
 
 
 # ------------------------------------------------------------------ campaign
-def dim_campaign(transactions: DataFrame, campaigns: DataFrame, as_of, broadcast_rows: int) -> DataFrame:
+def dim_campaign(transactions: DataFrame, campaigns: DataFrame, as_of, broadcast_bytes: int) -> DataFrame:
     """Campaigns that appear in transactions, matched to the list on the raw id."""
     from shoplake.operators.joins import lookup_join
 
@@ -221,7 +221,7 @@ def dim_campaign(transactions: DataFrame, campaigns: DataFrame, as_of, broadcast
             .withColumn("id", first_digits_id("campaign_id"))
             .where(F.col("id").isNotNull()))
     names = campaigns.select("campaign_id", F.col("campaign_name").alias("master_name"))
-    named = lookup_join(seen, names, "campaign_id", "left", broadcast_rows)
+    named = lookup_join(seen, names, "campaign_id", "left", broadcast_bytes)
     picked = named.groupBy("id").agg(
         F.min(F.struct(first_by_order("campaign_id", "master_name").alias("o"), F.col("master_name"))).alias("w"))
     rows = picked.select(

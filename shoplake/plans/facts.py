@@ -125,12 +125,22 @@ def assemble_orders(headers, lines, assignments, delays, transactions, header_ob
 
 
 def order_measures(orders: DataFrame) -> DataFrame:
-    """Quantity, price, revenue, campaign use, delivery and date keys per order."""
+    """Quantity, price, revenue, campaign use, delivery and date keys per order.
+
+    The exact whole-number operands of the roundings are projected first, so
+    the rounding expressions refer to plain columns instead of repeating
+    their operand trees.
+    """
     tq, ps, pl = F.col("total_quantity"), F.col("price_sum"), F.col("priced_lines")
-    gross_units = units(ps) * tq.cast(WHOLE)  # cents x quantity, exact
+    operands = orders.withColumns({
+        "_cents": units(ps),
+        "_gross_units": units(ps) * tq.cast(WHOLE),  # cents x quantity, exact
+        "_den": (pl * 100).cast(WHOLE),
+    })
     gross = F.when(tq.isNull() | ps.isNull(), F.lit(0).cast("decimal(14,2)")).otherwise(
-        round_ratio(gross_units, pl * 100, 2, "decimal(14,2)"))
-    unit_price = F.coalesce(round_ratio(units(ps), pl * 100, 2, "decimal(12,2)"), F.lit(0).cast("decimal(12,2)"))
+        round_ratio(F.col("_gross_units"), F.col("_den"), 2, "decimal(14,2)"))
+    unit_price = F.coalesce(round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(12,2)"),
+                            F.lit(0).cast("decimal(12,2)"))
     arrival = arrival_date("estimated_arrival", "transaction_date")
     cols = {
         "quantity": F.coalesce(tq.try_cast("int"), F.lit(1)),
@@ -147,24 +157,24 @@ def order_measures(orders: DataFrame) -> DataFrame:
         "campaign_ref": first_digits_id("txn_campaign_id"),
     }
     cols.update(delivery_columns("dly_delay_in_days"))
-    out = orders.withColumns(cols)
+    out = operands.withColumns(cols).drop("_cents", "_gross_units", "_den")
     return out.withColumn("net_amount", F.col("gross_amount"))
 
 
-def resolve_dimension(df: DataFrame, dim: DataFrame, entity: str, max_rows: int) -> DataFrame:
+def resolve_dimension(df: DataFrame, dim: DataFrame, entity: str, max_bytes: int) -> DataFrame:
     """Swap ``<entity>_ref`` for the id and surrogate key of the current dimension row."""
     ref, key, ident = f"{entity}_ref", f"{entity}_key", f"{entity}_id"
     lookup = dim.where(F.col("is_current")).select(F.col(ident).alias(ref), F.col(key), F.col(ident))
-    return lookup_join(df, lookup, ref, "left", max_rows).drop(ref)
+    return lookup_join(df, lookup, ref, "left", max_bytes).drop(ref)
 
 
 def fact_orders(headers, lines, assignments, delays, transactions, dims: dict[str, DataFrame],
-                as_of, max_broadcast_rows: int, header_observation=None) -> DataFrame:
+                as_of, max_broadcast_bytes: int, header_observation=None) -> DataFrame:
     """The stored order fact: report columns plus surrogate keys and fan-out counts."""
     orders = order_measures(assemble_orders(headers, lines, assignments, delays, transactions,
                                             header_observation))
     for entity in ("product", "merchant", "staff", "campaign", "customer"):
-        orders = resolve_dimension(orders, dims[entity], entity, max_broadcast_rows)
+        orders = resolve_dimension(orders, dims[entity], entity, max_broadcast_bytes)
     orders = orders.withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))
     return orders.select(
         *FACT_ORDER_COLUMNS,
@@ -178,7 +188,7 @@ def fact_orders(headers, lines, assignments, delays, transactions, dims: dict[st
 
 # ------------------------------------------------------------ campaign fact
 def fact_campaign_performance(numbered_transactions: DataFrame, dim_campaign: DataFrame, as_of,
-                              max_broadcast_rows: int) -> DataFrame:
+                              max_broadcast_bytes: int) -> DataFrame:
     """One row per transaction that names an order; repeats kept.
 
     ``numbered_transactions`` carries ``campaign_perf_key`` (1..n) already.
@@ -187,7 +197,7 @@ def fact_campaign_performance(numbered_transactions: DataFrame, dim_campaign: Da
         "campaign_ref", first_digits_id("campaign_id"))
     lookup = dim_campaign.where(F.col("is_current")).select(
         F.col("campaign_id").alias("campaign_ref"), F.col("campaign_id").alias("matched_campaign_id"), "campaign_key")
-    t = lookup_join(t, lookup, "campaign_ref", "left", max_broadcast_rows)
+    t = lookup_join(t, lookup, "campaign_ref", "left", max_broadcast_bytes)
     used = F.coalesce(F.col("availed") == 1, F.lit(False))
     return t.select(
         "campaign_perf_key",
@@ -213,7 +223,7 @@ UNKNOWN_KEY = -1
 LEGACY_ON_TIME_DAYS = 3
 
 
-def fact_sales_legacy(headers, lines, delays, assignments, dims: dict[str, DataFrame], max_rows: int) -> DataFrame:
+def fact_sales_legacy(headers, lines, delays, assignments, dims: dict[str, DataFrame], max_bytes: int) -> DataFrame:
     """One row per dated order from its first line: price x quantity, -1 for unknown ids."""
     h = first_header(headers)
     line = first_row(lines, ["product_id", "price", "quantity"],
@@ -231,7 +241,7 @@ def fact_sales_legacy(headers, lines, delays, assignments, dims: dict[str, DataF
         "staff_ref": strict_id("asg_staff_id", PREFIXES["staff"]),
     })
     for entity in ("customer", "product", "merchant", "staff"):
-        rows = resolve_dimension(rows, dims[entity], entity, max_rows)
+        rows = resolve_dimension(rows, dims[entity], entity, max_bytes)
     unknown = F.lit(UNKNOWN_KEY)
     return rows.select(
         "order_id", F.col("transaction_date").alias("order_date"),
@@ -246,14 +256,14 @@ def fact_sales_legacy(headers, lines, delays, assignments, dims: dict[str, DataF
 
 
 # ------------------------------------------------------------ line-grain fact
-def fact_order_lines(headers, lines, dim_product: DataFrame, max_rows: int) -> DataFrame:
+def fact_order_lines(headers, lines, dim_product: DataFrame, max_bytes: int) -> DataFrame:
     """One row per line of a dated order, repeats kept; product kept only if current."""
     h = first_header(headers).select("order_id", "transaction_date")
     products = dim_product.where(F.col("is_current")).select(
         F.col("product_id").alias("product_ref"), "product_id")
     rows = lines.join(h, "order_id").withColumn("product_ref", embedded_id("product_id", PREFIXES["product"])) \
         .drop("product_id")
-    rows = lookup_join(rows, products, "product_ref", "left", max_rows)
+    rows = lookup_join(rows, products, "product_ref", "left", max_bytes)
     qty = clean_quantity("quantity")
     return rows.select(
         "order_id", F.col("unnamed_0").alias("line_ordinal"), "product_id", qty.alias("quantity"),

@@ -100,7 +100,7 @@ def campaign_effectiveness(spark, staging_dir) -> DataFrame:
 def campaign_leaderboard(spark, staging_dir) -> DataFrame:
     wh = open_warehouse(spark, staging_dir)
     return MS.campaign_leaderboard(B.fact_campaign_performance(wh), B.dim_campaign(wh), B.fact_orders(wh),
-                                   B.broadcast_rows(wh))
+                                   B.broadcast_bytes(wh))
 
 
 def top_merchants(spark, staging_dir) -> DataFrame:
@@ -300,7 +300,7 @@ def check_duplicate_keys(spark, staging_dir) -> DataFrame:
 def foreign_key_checks(wh: Warehouse) -> DataFrame:
     from shoplake.plans import quality as Q
     return Q.check_foreign_keys(B.fact_orders(wh), B.entity_dims(wh), B.dim_date(wh), wh.source,
-                                B.broadcast_rows(wh))
+                                B.broadcast_bytes(wh))
 
 
 def check_foreign_keys(spark, staging_dir) -> DataFrame:
@@ -358,7 +358,7 @@ def top_repeated_keys(spark, staging_dir) -> DataFrame:
 def audit_id_patterns(spark, staging_dir) -> DataFrame:
     from shoplake.plans import quality as Q
     wh = open_warehouse(spark, staging_dir)
-    return Q.audit_id_patterns(wh.source("campaign_transactions"), wh.source("campaign_master"), B.broadcast_rows(wh))
+    return Q.audit_id_patterns(wh.source("campaign_transactions"), wh.source("campaign_master"), B.broadcast_bytes(wh))
 
 
 def dimension_load_summary(spark, staging_dir) -> DataFrame:
@@ -403,7 +403,7 @@ def fact_sales_legacy(spark, staging_dir) -> DataFrame:
     from shoplake.operators.tables import upsert
     wh = open_warehouse(spark, staging_dir)
     rows = FX.fact_sales_legacy(wh.source("order_headers"), wh.source("order_lines"), wh.source("delivery_delays"),
-                                wh.source("order_assignments"), B.entity_dims(wh), B.broadcast_rows(wh))
+                                wh.source("order_assignments"), B.entity_dims(wh), B.broadcast_bytes(wh))
     previous = wh._stored.get("fact_sales")
     return wh.store("fact_sales", rows if previous is None else upsert(previous, rows, "order_id"))
 
@@ -411,7 +411,7 @@ def fact_sales_legacy(spark, staging_dir) -> DataFrame:
 def fact_order_lines(spark, staging_dir) -> DataFrame:
     wh = open_warehouse(spark, staging_dir)
     stored = wh.stored("fact_order_lines", lambda: FX.fact_order_lines(
-        wh.source("order_headers"), wh.source("order_lines"), B.dim_product(wh), B.broadcast_rows(wh)),
+        wh.source("order_headers"), wh.source("order_lines"), B.dim_product(wh), B.broadcast_bytes(wh)),
         partition_by=["order_month"])
     return stored.select("order_id", "line_ordinal", "product_id", "quantity", "price", "line_total",
                          "order_date_key")

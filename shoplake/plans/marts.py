@@ -33,7 +33,7 @@ def with_total(grouped: DataFrame, **totals) -> DataFrame:
 
 # --------------------------------------------------------------- wide orders
 def orders_with_dimensions(fact: DataFrame, dim_date: DataFrame, dims: dict[str, DataFrame],
-                           max_rows: int) -> DataFrame:
+                           max_bytes: int) -> DataFrame:
     """Every order with its calendar and current dimension attributes; no order dropped."""
     order_day = dim_date.select(
         F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date"),
@@ -57,7 +57,7 @@ def orders_with_dimensions(fact: DataFrame, dim_date: DataFrame, dims: dict[str,
     for lookup, key in [(order_day, "order_date_key"), (arrival_day, "estimated_arrival_key"),
                         (product, "product_id"), (merchant, "merchant_id"), (staff, "staff_id"),
                         (campaign, "campaign_id"), (customer, "customer_id")]:
-        out = lookup_join(out, lookup, key, "left", max_rows)
+        out = lookup_join(out, lookup, key, "left", max_bytes)
     return out.select(*WIDE_ORDER_COLUMNS)
 
 
@@ -180,12 +180,12 @@ def customer_segments(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- merchants
-def merchant_performance(fact: DataFrame, dim_merchant: DataFrame, max_rows: int) -> DataFrame:
+def merchant_performance(fact: DataFrame, dim_merchant: DataFrame, max_bytes: int) -> DataFrame:
     """Per current merchant name: orders, customers, gross revenue, shares and on-time rate."""
     names = current(dim_merchant).select("merchant_id", "merchant_name")
     orders = fact.where(F.col("merchant_id").isNotNull()).select(
         "merchant_id", "order_id", "customer_id", "gross_amount", "on_time_delivery")
-    grouped = lookup_join(orders, names, "merchant_id", "inner", max_rows).groupBy("merchant_name").agg(
+    grouped = lookup_join(orders, names, "merchant_id", "inner", max_bytes).groupBy("merchant_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.countDistinct("customer_id").alias("unique_customers"),
         F.sum("gross_amount").cast("decimal(24,2)").alias("total_revenue"),
@@ -204,18 +204,18 @@ def merchant_performance(fact: DataFrame, dim_merchant: DataFrame, max_rows: int
 
 # ----------------------------------------------------------------- campaigns
 def campaign_rows_with_orders(campaign_fact: DataFrame, dim_campaign: DataFrame, fact: DataFrame,
-                              max_rows: int) -> DataFrame:
+                              max_bytes: int) -> DataFrame:
     """Campaign-fact rows with a current campaign, their name and the touched order's amount."""
     names = current(dim_campaign).select("campaign_id", "campaign_name")
-    rows = lookup_join(campaign_fact.where(F.col("campaign_id").isNotNull()), names, "campaign_id", "inner", max_rows)
+    rows = lookup_join(campaign_fact.where(F.col("campaign_id").isNotNull()), names, "campaign_id", "inner", max_bytes)
     amounts = fact.select("order_id", "gross_amount", F.lit(True).alias("matched"))
     return rows.select("campaign_name", "order_id", "availed").join(amounts, "order_id", "left")
 
 
 def campaign_effectiveness(campaign_fact: DataFrame, dim_campaign: DataFrame, fact: DataFrame,
-                           max_rows: int) -> DataFrame:
+                           max_bytes: int) -> DataFrame:
     """Per current campaign name: orders, availed rows, avail rate and gross revenue touched."""
-    rows = campaign_rows_with_orders(campaign_fact, dim_campaign, fact, max_rows)
+    rows = campaign_rows_with_orders(campaign_fact, dim_campaign, fact, max_bytes)
     grouped = rows.groupBy("campaign_name").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count_if(F.col("availed")).alias("campaigns_availed"),

@@ -24,8 +24,8 @@ def ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def campaign_leaderboard(campaign_fact, dim_campaign, fact, max_rows: int, k: int = 10) -> DataFrame:
-    rows = campaign_rows_with_orders(campaign_fact, dim_campaign, fact, max_rows)
+def campaign_leaderboard(campaign_fact, dim_campaign, fact, max_bytes: int, k: int = 10) -> DataFrame:
+    rows = campaign_rows_with_orders(campaign_fact, dim_campaign, fact, max_bytes)
     grouped = rows.groupBy("campaign_name").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.sum("gross_amount").cast("decimal(24,2)").alias("total_revenue"),

@@ -99,9 +99,9 @@ def check_duplicate_keys(source) -> DataFrame:
 
 
 def orphans(refs: DataFrame, ref_col: str, targets: DataFrame, target_col: str, table: str,
-            max_rows: int) -> DataFrame:
+            max_bytes: int) -> DataFrame:
     keys = targets.select(F.col(target_col).alias(ref_col)).distinct()
-    missing = lookup_join(refs.select(ref_col).where(F.col(ref_col).isNotNull()), keys, ref_col, "left_anti", max_rows)
+    missing = lookup_join(refs.select(ref_col).where(F.col(ref_col).isNotNull()), keys, ref_col, "left_anti", max_bytes)
     return missing.agg(F.count(F.lit(1)).alias("affected_rows")).select(
         F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
         F.lit(ref_col).alias("column_name"), F.lit(CRITICAL).alias("severity"), "affected_rows",
@@ -109,13 +109,13 @@ def orphans(refs: DataFrame, ref_col: str, targets: DataFrame, target_col: str,
 
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame, source,
-                       max_rows: int) -> DataFrame:
+                       max_bytes: int) -> DataFrame:
     frames = []
     for entity in ("customer", "product", "merchant", "staff", "campaign"):
         ident = f"{entity}_id"
-        frames.append(orphans(fact, ident, dims[entity].where(F.col("is_current")), ident, "fact_orders", max_rows))
+        frames.append(orphans(fact, ident, dims[entity].where(F.col("is_current")), ident, "fact_orders", max_bytes))
     for col in ("order_date_key", "estimated_arrival_key"):
-        frames.append(orphans(fact, col, dim_date, "date_key", "fact_orders", max_rows))
+        frames.append(orphans(fact, col, dim_date, "date_key", "fact_orders", max_bytes))
     headers = source("order_headers")
     for table in ("order_lines", "order_assignments", "delivery_delays", "campaign_transactions"):
         frames.append(orphans(source(table), "order_id", headers, "order_id", table, 0))
@@ -218,13 +218,13 @@ def top_repeated_keys(df: DataFrame, table: str, column: str, k: int = 10) -> Da
         (F.col("row_count") / F.col("non_null")).alias("share"))
 
 
-def audit_id_patterns(transactions: DataFrame, master: DataFrame, max_rows: int) -> DataFrame:
+def audit_id_patterns(transactions: DataFrame, master: DataFrame, max_bytes: int) -> DataFrame:
     t = transactions.where(F.col("campaign_id").isNotNull()).groupBy(F.col("campaign_id").alias("raw_id")).agg(
         F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit("transactions"))
     m = master.where(F.col("campaign_id").isNotNull()).groupBy(F.col("campaign_id").alias("raw_id")).agg(
         F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit("master"))
     known = master.select(F.col("campaign_id").alias("raw_id")).distinct().withColumn("in_master", F.lit(True))
-    rows = lookup_join(t.unionByName(m), known, "raw_id", "left", max_rows)
+    rows = lookup_join(t.unionByName(m), known, "raw_id", "left", max_bytes)
     return rows.select(
         "source", "raw_id", F.col("raw_id").rlike(r"\ACAMPAIGN[0-9]+\z").alias("matches_pattern"),
         first_digits_id("raw_id").alias("extracted"),

@@ -85,7 +85,7 @@ def assign_campaign_costs(dim_campaign: DataFrame, cost_list: DataFrame | None,
         costs = dim.sparkSession.createDataFrame([], "campaign_name string, listed_cost decimal(14,2)")
     else:
         costs = cost_list.select("campaign_name", F.col("campaign_cost").cast(COST).alias("listed_cost"))
-    joined = lookup_join(dim, costs, "campaign_name", "left", 1_000_000)
+    joined = lookup_join(dim, costs, "campaign_name", "left")
     cur = F.col("is_current")
     return joined.withColumns({
         "campaign_cost": F.when(cur, F.coalesce("listed_cost", F.lit(default).cast(COST))).cast(COST),
@@ -142,12 +142,12 @@ def campaign_roas(effectiveness: DataFrame, costed: DataFrame) -> DataFrame:
 
 
 def campaign_roas_detailed(campaign_fact: DataFrame, costed: DataFrame, fact: DataFrame,
-                           ledger: DataFrame, max_rows: int) -> DataFrame:
+                           ledger: DataFrame, max_bytes: int) -> DataFrame:
     """Effectiveness per (name, description, cost, ledger total) with basic and detailed ROAS."""
     ledger_totals = ledger.groupBy("campaign_id").agg(F.sum("cost_amount").alias("ledger_total"))
     campaigns = current(costed).select("campaign_id", "campaign_name", "campaign_description", "campaign_cost")
     campaigns = campaigns.join(ledger_totals, "campaign_id", "left")
-    rows = lookup_join(campaign_fact.where(F.col("campaign_id").isNotNull()), campaigns, "campaign_id", "inner", max_rows)
+    rows = lookup_join(campaign_fact.where(F.col("campaign_id").isNotNull()), campaigns, "campaign_id", "inner", max_bytes)
     amounts = fact.select("order_id", "gross_amount")
     rows = rows.join(amounts, "order_id", "left")
     grouped = rows.groupBy("campaign_name", "campaign_description", "campaign_cost", "ledger_total").agg(
@@ -185,7 +185,7 @@ def campaign_profitability(detailed: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- monthly
-def monthly_roas(fact: DataFrame, campaign_fact: DataFrame, costed: DataFrame, max_rows: int) -> DataFrame:
+def monthly_roas(fact: DataFrame, campaign_fact: DataFrame, costed: DataFrame, max_bytes: int) -> DataFrame:
     """Per order month and campaign name with a positive cost; each month is charged the whole cost.
 
     Rows are first reduced to one per (month, name, order) so the distinct
@@ -196,7 +196,7 @@ def monthly_roas(fact: DataFrame, campaign_fact: DataFrame, costed: DataFrame, m
         F.trunc(F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd"), "month").alias("month_year"))
     campaigns = current(costed).where(F.col("campaign_cost") > 0).select("campaign_id", "campaign_name", "campaign_cost")
     touched = lookup_join(campaign_fact.select("order_id", "campaign_id", "availed"), campaigns,
-                          "campaign_id", "inner", max_rows)
+                          "campaign_id", "inner", max_bytes)
     rows = orders.join(touched, "order_id")
     per_order = rows.groupBy("month_year", "campaign_name", "order_id").agg(
         F.count(F.lit(1)).alias("n"),

@@ -81,6 +81,7 @@ class Warehouse:
         self._staging_reader = staging_reader
         self._stored: dict[str, DataFrame] = {}
         self._versions: dict[str, int] = {}
+        self._name_locks: dict[str, threading.RLock] = {}
         self.campaign_costs: DataFrame | None = None
         self._lock = threading.RLock()
         self.reports: dict[str, dict] = {}
@@ -137,8 +138,15 @@ class Warehouse:
         return stored
 
     def stored(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        """The stored table ``name``, building and storing it on first use."""
+        """The stored table ``name``, building and storing it on first use.
+
+        Builds of different tables may run concurrently; one table is built once.
+        """
         with self._lock:
+            if name in self._stored:
+                return self._stored[name]
+            lock = self._name_locks.setdefault(name, threading.RLock())
+        with lock:
             if name in self._stored:
                 return self._stored[name]
             return self.store(name, build(), partition_by)
