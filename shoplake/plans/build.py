@@ -82,8 +82,7 @@ def fact_orders(wh: Warehouse) -> DataFrame:
     Orders with more than one source row per input are counted in
     ``wh.reports["fact_orders"]``.
     """
-    def build() -> DataFrame:
-        dims = entity_dims(wh)
+    def build(dims) -> DataFrame:
         orders_seen = Observation("dated_orders")
         written = Observation("fact_orders")
         fact = FX.fact_orders(wh.source("order_headers"), wh.source("order_lines"),
@@ -108,10 +107,13 @@ def fact_orders(wh: Warehouse) -> DataFrame:
                 f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
         return stored
 
+    if wh.is_stored("fact_orders"):
+        return wh._stored["fact_orders"]
+    dims = entity_dims(wh)  # built concurrently, before taking the warehouse lock
     with wh._lock:
         if wh.is_stored("fact_orders"):
             return wh._stored["fact_orders"]
-        return build()
+        return build(dims)
 
 
 def numbered_transactions(wh: Warehouse) -> DataFrame:
