@@ -32,6 +32,28 @@ DEPENDS_ON: dict[str, list[str]] = {
     "customer_segments": ["fact_orders"],
     "merchant_performance": ["fact_orders"],
     "campaign_effectiveness": ["fact_orders", "fact_campaign_performance"],
+    "order_line_rollup": [],
+    "representative_product": [],
+    "clean_quantities": [],
+    "resolve_arrival_dates": [],
+    "classify_deliveries": [],
+    "parse_business_keys": [],
+    "dedupe_products": [],
+    "conform_profiles": [],
+    "standardize_staging": [],
+    "audit_id_patterns": [],
+    "table_row_counts": [],
+    "customer_value_frequency": ["orders_with_dimensions"],
+    "revenue_month_to_date": ["daily_sales"],
+    "revenue_growth": ["daily_sales"],
+    "monthly_sales_trend": ["daily_sales"],
+    "calendar_rollup": ["orders_with_dimensions"],
+    "delivery_kpis": ["orders_with_dimensions"],
+    "category_revenue_share": ["orders_with_dimensions"],
+    "processing_time_distribution": ["fact_orders"],
+    "slice_orders": ["orders_with_dimensions"],
+    "fact_load_summary": ["fact_orders"],
+    "fact_order_lines": ["dim_product"],
 }
 
 
