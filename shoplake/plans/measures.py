@@ -169,12 +169,13 @@ def revenue_pareto(values: DataFrame) -> DataFrame:
     r = ranked.crossJoin(F.broadcast(total))
     t = F.col("total").cast("double")
     cum = F.col("cumulative_revenue")
-    before = (cum - F.coalesce(F.col("lifetime_revenue"), F.lit(0))).cast("double")
+    before = cum - F.coalesce(F.col("lifetime_revenue"), F.lit(0))
     return r.select(
         "customer_id", F.col("rank").cast("bigint").alias("rank"), "lifetime_revenue",
         cum.cast("decimal(30,2)").alias("cumulative_revenue"),
         F.when(t != 0, cum.cast("double") / t).alias("cumulative_share"),
-        F.when(t != 0, before / t < 0.8).otherwise(F.lit(True)).alias("in_top_80"),
+        # the share before this customer is below 80%, compared exactly in decimals
+        F.when(t != 0, before * 5 < F.col("total") * 4).otherwise(F.lit(True)).alias("in_top_80"),
     )
 
 
