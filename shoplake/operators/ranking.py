@@ -41,6 +41,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     if value is not None and running_col:
         value_type = df.schema[value].dataType.simpleString()
         offsets = F.array(*[F.lit(o).cast(value_type) for o in sum_offsets])
-        running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        # a range whose values so far are all null adds nothing to the running total
+        running = F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
         out = out.withColumn(running_col, F.coalesce(F.element_at(offsets, idx), F.lit(0)) + running)
     return out.drop("_range")
