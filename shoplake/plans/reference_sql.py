@@ -54,6 +54,17 @@ DEPENDS_ON: dict[str, list[str]] = {
     "slice_orders": ["orders_with_dimensions"],
     "fact_load_summary": ["fact_orders"],
     "fact_order_lines": ["dim_product"],
+    "campaign_leaderboard": ["fact_orders", "fact_campaign_performance"],
+    "top_merchants": ["merchant_performance"],
+    "executive_kpis": ["orders_with_dimensions"],
+    "warehouse_metrics": ["fact_orders"],
+    "dimension_load_summary": ["dim_customer", "dim_product", "dim_merchant", "dim_staff", "dim_campaign",
+                               "dim_date"],
+    "check_business_rules": ["fact_orders"],
+    "check_duplicate_keys": [],
+    "revenue_pareto": ["customer_value_frequency"],
+    "fact_sales_legacy": ["dim_customer", "dim_product", "dim_merchant", "dim_staff"],
+    "check_volume_anomalies": ["daily_sales"],
 }
 
 
