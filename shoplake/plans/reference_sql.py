@@ -65,6 +65,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "revenue_pareto": ["customer_value_frequency"],
     "fact_sales_legacy": ["dim_customer", "dim_product", "dim_merchant", "dim_staff"],
     "check_volume_anomalies": ["daily_sales"],
+    "check_foreign_keys": ["fact_orders", "dim_date"],
 }
 
 
