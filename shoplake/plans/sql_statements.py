@@ -1,4 +1,4 @@
-"""Reference SQL for checking the Spark jobs against an independent engine.
+"""Plain-SQL statements of the jobs' results, for checking them on an independent engine.
 
 Each ``<name>.sql`` file beside the job modules states, in plain SQL over the
 staging tables, what one job returns. A statement may name other relations
@@ -15,7 +15,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 
-# Relations each reference statement reads besides the staging tables.
+# Relations each statement reads besides the staging tables.
 DEPENDS_ON: dict[str, list[str]] = {
     "dim_customer": [],
     "dim_product": [],

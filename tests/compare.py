@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with a DuckDB reference statement."""
+"""Row-multiset comparison of a Spark result with a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -54,5 +54,5 @@ def assert_same_rows(spark_df, con, sql: str, ignore=(), places: int = 6):
         only_spark = list((a - b).elements())[:5]
         only_duck = list((b - a).elements())[:5]
         raise AssertionError(
-            f"{len(got)} spark rows vs {len(want)} reference rows; columns {columns}\n"
-            f"only in spark: {only_spark}\nonly in reference: {only_duck}")
+            f"{len(got)} spark rows vs {len(want)} SQL rows; columns {columns}\n"
+            f"only in spark: {only_spark}\nonly in SQL: {only_duck}")

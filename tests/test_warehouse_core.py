@@ -1,9 +1,9 @@
-"""Dimensions and facts against independent reference SQL, on regular and odd data."""
+"""Dimensions and facts against independent plain-SQL statements, on regular and odd data."""
 
 import pytest
 
 from shoplake.plans import build as B
-from shoplake.plans.reference_sql import statement
+from shoplake.plans.sql_statements import statement
 from shoplake.plans.warehouse import Warehouse
 from tests.compare import assert_same_rows, duck_connection
 
@@ -25,13 +25,13 @@ def setup(request, spark, sf_dir, odd_dir):
 
 
 @pytest.mark.parametrize("name,ignore", LAYERS)
-def test_layer_matches_reference(setup, name, ignore):
+def test_layer_matches_sql(setup, name, ignore):
     wh, con = setup
     df = getattr(B, name)(wh)
     assert_same_rows(df, con, statement(name, wh.as_of), ignore=ignore)
 
 
-def test_fact_orders_matches_reference(setup):
+def test_fact_orders_matches_sql(setup):
     wh, con = setup
     fact = B.fact_report(B.fact_orders(wh))
     assert_same_rows(fact, con, statement("fact_orders", wh.as_of))
@@ -59,12 +59,12 @@ MARTS = ["orders_with_dimensions", "daily_sales", "dashboard_summary", "customer
 
 
 @pytest.mark.parametrize("name", MARTS)
-def test_mart_matches_reference(setup, name):
+def test_mart_matches_sql(setup, name):
     wh, con = setup
     assert_same_rows(getattr(B, name)(wh), con, statement(name, wh.as_of))
 
 
-def test_daily_sales_gross_matches_reference(setup):
+def test_daily_sales_gross_matches_sql(setup):
     wh, con = setup
     assert_same_rows(B.daily_sales_gross(wh, "2020-01-01"), con,
                      statement("daily_sales_gross", wh.as_of, since=__import__("datetime").date(2020, 1, 1)))
