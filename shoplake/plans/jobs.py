@@ -443,3 +443,35 @@ def approx_profile_distinct(spark, staging_dir) -> DataFrame:
     from shoplake.plans import approx as A
     wh = open_warehouse(spark, staging_dir)
     return A.approx_profile_distinct({t: wh.source(t) for t in ("order_lines", "order_headers", "order_assignments")})
+
+
+# ------------------------------------------------------------ added reports
+FANOUT_COLUMNS = {"order_headers": "header_rows", "order_assignments": "assignment_rows",
+                  "delivery_delays": "delay_rows", "campaign_transactions": "campaign_rows"}
+
+
+def order_fanout(fact: DataFrame) -> DataFrame:
+    """Per order-level input: dated orders with more than one source row, and the surplus rows."""
+    counts = fact.agg(*[agg for col in FANOUT_COLUMNS.values() for agg in (
+        F.count_if(F.col(col) > 1).alias(f"{col}_orders"),
+        F.sum(F.greatest(F.col(col) - 1, F.lit(0))).alias(f"{col}_surplus"))])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("source_table"), F.col(f"{col}_orders").cast("bigint").alias("orders_repeated"),
+                 F.col(f"{col}_surplus").cast("bigint").alias("surplus_rows"))
+        for table, col in FANOUT_COLUMNS.items()])).alias("r")).select("r.*")
+
+
+def order_fanout_report(spark, staging_dir) -> DataFrame:
+    return order_fanout(B.fact_orders(open_warehouse(spark, staging_dir)))
+
+
+def dim_date(spark, staging_dir) -> DataFrame:
+    return B.dim_date(open_warehouse(spark, staging_dir))
+
+
+def data_quality_issues(spark, staging_dir) -> DataFrame:
+    """The issues table after a quality run: one row per failed check, with detection time."""
+    wh = open_warehouse(spark, staging_dir)
+    if not wh.is_stored("data_quality_issues"):
+        quality_verdict(wh).collect()
+    return wh._stored["data_quality_issues"]

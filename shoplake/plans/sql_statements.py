@@ -66,6 +66,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "fact_sales_legacy": ["dim_customer", "dim_product", "dim_merchant", "dim_staff"],
     "check_volume_anomalies": ["daily_sales"],
     "check_foreign_keys": ["fact_orders", "dim_date"],
+    "order_fanout_report": [],
 }
 
 
