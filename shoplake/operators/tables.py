@@ -72,3 +72,21 @@ def upsert_changed(target: DataFrame, source: DataFrame, key: str, watch: list[s
 def backfill_columns(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Add each absent column, filled with its default."""
     return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
+def update_from(target: DataFrame, source: DataFrame, key: list[str] | str,
+                assignments: dict[str, str]) -> DataFrame:
+    """Set target columns from the matching source row; rows without a match are unchanged.
+
+    ``assignments`` maps target column -> source column. A match marker, not
+    ``coalesce``, decides, so a null in the source overwrites the target.
+    The source must hold at most one row per key (deduplicate it first).
+    Nothing is inserted.
+    """
+    keys = [key] if isinstance(key, str) else key
+    src = source.select(*keys, *[F.col(s).alias(f"_new_{t}") for t, s in assignments.items()],
+                        F.lit(True).alias("_matched"))
+    joined = target.join(src, keys, "left")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    return joined.select(*[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in assignments
+                           else F.col(c) for c in target.columns])

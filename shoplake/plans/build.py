@@ -101,7 +101,7 @@ def fact_orders(wh: Warehouse) -> DataFrame:
         report = dict(written.get)
         report["dated_orders"] = orders_seen.get["orders"]
         wh.reports["fact_orders"] = report
-        if report["rows"] != report["dated_orders"]:
+        if report["rows"] > report["dated_orders"]:
             wh.forget("fact_orders")
             raise DuplicateOrderError(
                 f"order fact has {report['rows']} rows for {report['dated_orders']} orders")

@@ -11,6 +11,8 @@ size check, the customer dimension joins by shuffle when it is large.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,34 @@ FACT_ORDER_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class LoaderPolicy:
+    """How the order fact treats the cases where its loaders historically differed.
+
+    ``product_rule``: "text" takes the smallest raw product id as text, "numeric" the smallest
+    parsed id. ``id_rule``: "strict" parses whole-text ids (products embedded), "embedded" finds
+    prefix + digits anywhere for every entity. ``complete_lines_only`` drops lines with a null
+    price or quantity first. ``null_without_lines`` leaves quantity, price and revenue null for
+    orders with no lines (instead of 1, 0, 0). ``mean_price_without_digits`` charges the mean
+    price when no quantity has digits (instead of 0). ``keep_outside_calendar`` keeps orders
+    dated outside the calendar with a null date key (instead of dropping them).
+    """
+
+    product_rule: str = "text"
+    id_rule: str = "strict"
+    complete_lines_only: bool = False
+    null_without_lines: bool = False
+    mean_price_without_digits: bool = False
+    keep_outside_calendar: bool = True
+
+
+DEFAULT_POLICY = LoaderPolicy()
+ULTRA_FAST_POLICY = LoaderPolicy(product_rule="numeric", complete_lines_only=True, mean_price_without_digits=True)
+OPTIMIZED_POLICY = LoaderPolicy(null_without_lines=True, mean_price_without_digits=True,
+                                keep_outside_calendar=False)
+BASE_POLICY = LoaderPolicy(id_rule="embedded", mean_price_without_digits=True, keep_outside_calendar=False)
+
+
 # ------------------------------------------------------------- line rollups
 def line_summary(lines: DataFrame, complete_only: bool = False) -> DataFrame:
     """Per order: line counts, quantity and price totals, and product choices.
@@ -112,19 +142,20 @@ def first_campaign_row(transactions: DataFrame) -> DataFrame:
                      "txn")
 
 
-def assemble_orders(headers, lines, assignments, delays, transactions, header_observation=None) -> DataFrame:
+def assemble_orders(headers, lines, assignments, delays, transactions, header_observation=None,
+                    policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Dated orders left-joined to their line rollup, assignment, delay and campaign row."""
     h = first_header(headers)
     if header_observation is not None:
         h = h.observe(header_observation, F.count(F.lit(1)).alias("orders"))
-    joined = (h.join(line_summary(lines), "order_id", "left")
+    joined = (h.join(line_summary(lines, policy.complete_lines_only), "order_id", "left")
               .join(first_assignment(assignments), "order_id", "left")
               .join(first_delay(delays), "order_id", "left")
               .join(first_campaign_row(transactions), "order_id", "left"))
     return joined
 
 
-def order_measures(orders: DataFrame) -> DataFrame:
+def order_measures(orders: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Quantity, price, revenue, campaign use, delivery and date keys per order.
 
     The exact whole-number operands of the roundings are projected first, so
@@ -141,23 +172,37 @@ def order_measures(orders: DataFrame) -> DataFrame:
         round_ratio(F.col("_gross_units"), F.col("_den"), 2, "decimal(14,2)"))
     unit_price = F.coalesce(round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(12,2)"),
                             F.lit(0).cast("decimal(12,2)"))
+    quantity = F.coalesce(tq.try_cast("int"), F.lit(1))
+    if policy.mean_price_without_digits:
+        mean_price = round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(14,2)")
+        gross = F.when(tq.isNull() & ps.isNotNull(), mean_price).otherwise(gross)
+    if policy.null_without_lines:
+        no_lines = F.col("line_count").isNull()
+        gross = F.when(no_lines, F.lit(None).cast("decimal(14,2)")).otherwise(gross)
+        unit_price = F.when(no_lines, F.lit(None).cast("decimal(12,2)")).otherwise(unit_price)
+        quantity = F.when(no_lines, F.lit(None).cast("int")).otherwise(quantity)
+    prefix_rule = embedded_id if policy.id_rule == "embedded" else strict_id
+    product = (F.col("numeric_min_product") if policy.product_rule == "numeric"
+               else embedded_id("first_raw_product", PREFIXES["product"]))
     arrival = arrival_date("estimated_arrival", "transaction_date")
     cols = {
-        "quantity": F.coalesce(tq.try_cast("int"), F.lit(1)),
+        "quantity": quantity,
         "unit_price": unit_price,
         "gross_amount": gross,
         "discount_amount": F.lit(DISCOUNT_ZERO).cast("decimal(14,2)"),
         "availed": F.col("txn_availed") != 0,
         "order_date_key": date_key("transaction_date"),
         "estimated_arrival_key": date_key(arrival),
-        "customer_ref": strict_id("user_id", PREFIXES["user"]),
-        "merchant_ref": strict_id("asg_merchant_id", PREFIXES["merchant"]),
-        "staff_ref": strict_id("asg_staff_id", PREFIXES["staff"]),
-        "product_ref": embedded_id("first_raw_product", PREFIXES["product"]),
+        "customer_ref": prefix_rule("user_id", PREFIXES["user"]),
+        "merchant_ref": prefix_rule("asg_merchant_id", PREFIXES["merchant"]),
+        "staff_ref": prefix_rule("asg_staff_id", PREFIXES["staff"]),
+        "product_ref": product,
         "campaign_ref": first_digits_id("txn_campaign_id"),
     }
     cols.update(delivery_columns("dly_delay_in_days"))
     out = operands.withColumns(cols).drop("_cents", "_gross_units", "_den")
+    if not policy.keep_outside_calendar:
+        out = out.where(F.col("order_date_key").isNotNull())
     return out.withColumn("net_amount", F.col("gross_amount"))
 
 
@@ -169,10 +214,14 @@ def resolve_dimension(df: DataFrame, dim: DataFrame, entity: str, max_bytes: int
 
 
 def fact_orders(headers, lines, assignments, delays, transactions, dims: dict[str, DataFrame],
-                as_of, max_broadcast_bytes: int, header_observation=None) -> DataFrame:
-    """The stored order fact: report columns plus surrogate keys and fan-out counts."""
+                as_of, max_broadcast_bytes: int, header_observation=None,
+                policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The stored order fact: report columns plus surrogate keys and fan-out counts.
+
+    ``policy`` selects how edge cases are treated (see :class:`LoaderPolicy`).
+    """
     orders = order_measures(assemble_orders(headers, lines, assignments, delays, transactions,
-                                            header_observation))
+                                            header_observation, policy), policy)
     for entity in ("product", "merchant", "staff", "campaign", "customer"):
         orders = resolve_dimension(orders, dims[entity], entity, max_broadcast_bytes)
     orders = orders.withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))

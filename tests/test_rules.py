@@ -147,7 +147,7 @@ def _dims(spark):
     return dims
 
 
-def test_fact_orders_hand_computed_cases(spark):
+def _hand_case_inputs(spark):
     headers = spark.createDataFrame([
         ("A", "USER1", "3days", dt.date(2024, 1, 6)),
         ("B", "USER1", "2024-01-20", dt.date(2024, 1, 8)),
@@ -171,7 +171,12 @@ def test_fact_orders_hand_computed_cases(spark):
     transactions = spark.createDataFrame([], "unnamed_0 int, transaction_date date, campaign_id string, "
                                              "order_id string, estimated_arrival string, availed int, "
                                              "loaded_at timestamp_ntz")
-    fact = FX.fact_orders(headers, lines, assignments, delays, transactions, _dims(spark), AS_OF, 10**9)
+    return headers, lines, assignments, delays, transactions
+
+
+def test_fact_orders_hand_computed_cases(spark):
+    p = decimal.Decimal
+    fact = FX.fact_orders(*_hand_case_inputs(spark), _dims(spark), AS_OF, 10**9)
     got = {r["order_id"]: r for r in fact.collect()}
     assert set(got) == {"A", "B", "C", "D", "E"}
     expect = {
@@ -211,3 +216,30 @@ def test_number_rows_dense(spark, k):
     df = spark.range(0, 1000, numPartitions=k * 3)
     keys = sorted(r[0] for r in number_rows(df, "n").select("n").collect())
     assert keys == list(range(1, 1001))
+
+
+def test_update_from_overwrites_with_nulls_and_inserts_nothing(spark):
+    from shoplake.operators.tables import update_from
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "id int, name string, price int")
+    source = spark.createDataFrame([(1, None), (3, "z"), (9, "new")], "id int, label string")
+    got = sorted(tuple(r) for r in update_from(target, source, "id", {"name": "label"}).collect())
+    assert got == [(1, None, 10), (2, "b", 20), (3, "z", 30)]
+
+
+def test_loader_policies(spark):
+    p = decimal.Decimal
+    inputs = _hand_case_inputs(spark)
+
+    def load(policy):
+        return {r["order_id"]: r for r in FX.fact_orders(*inputs, _dims(spark), AS_OF, 10**9, policy=policy).collect()}
+
+    fast = load(FX.ULTRA_FAST_POLICY)
+    # C's only line has no readable quantity, so it is dropped: no lines left
+    assert (fast["C"]["quantity"], fast["C"]["unit_price"], fast["C"]["gross_amount"]) == (1, p("0.00"), p("0.00"))
+    assert "D" in fast
+    opt = load(FX.OPTIMIZED_POLICY)
+    assert "D" not in opt  # dated outside the calendar
+    assert (opt["B"]["quantity"], opt["B"]["unit_price"], opt["B"]["gross_amount"]) == (None, None, None)
+    assert opt["C"]["gross_amount"] == p("8.00")  # no digits: charged the mean price
+    base = load(FX.BASE_POLICY)
+    assert "D" not in base and base["C"]["gross_amount"] == p("8.00")
