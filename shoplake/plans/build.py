@@ -109,13 +109,22 @@ def fact_orders(wh: Warehouse) -> DataFrame:
 
     if wh.is_stored("fact_orders"):
         return wh._stored["fact_orders"]
-    dims = entity_dims(wh)  # built concurrently, before taking the warehouse lock
-    with wh._lock:
+    dims = entity_dims(wh)  # built concurrently, before taking the table's lock
+    with wh.name_lock("fact_orders"):
         if wh.is_stored("fact_orders"):
             return wh._stored["fact_orders"]
         return build(dims)
 
 
+def load_facts(wh: Warehouse) -> dict[str, DataFrame]:
+    """The order fact and the campaign fact, built concurrently once the dimensions exist."""
+    entity_dims(wh)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        orders = pool.submit(fact_orders, wh)
+        campaigns = pool.submit(fact_campaign_performance, wh)
+        return {"fact_orders": orders.result(), "fact_campaign_performance": campaigns.result()}
+
+
 def numbered_transactions(wh: Warehouse) -> DataFrame:
     named = wh.source("campaign_transactions").where(F.col("order_id").isNotNull())
     return number_rows(named, "campaign_perf_key")
@@ -178,7 +187,7 @@ def costed_campaigns(wh: Warehouse) -> DataFrame:
 
     def build() -> DataFrame:
         return R.assign_campaign_costs(dim_campaign(wh), wh.campaign_costs, wh.as_of)
-    with wh._lock:
+    with wh.name_lock("dim_campaign_costed"):
         if not wh.is_stored("dim_campaign_costed"):
             costed = wh.store("dim_campaign_costed", build())
             # the stored campaign dimension now carries the cost columns
@@ -189,7 +198,7 @@ def costed_campaigns(wh: Warehouse) -> DataFrame:
 def campaign_cost_ledger(wh: Warehouse) -> DataFrame:
     """The cost ledger after appending this load's entries that it lacks."""
     from shoplake.plans import roas as R
-    with wh._lock:
+    with wh.name_lock("fact_campaign_cost"):
         if wh.is_stored("fact_campaign_cost_loaded"):
             return wh._stored["fact_campaign_cost"]
         previous = wh._stored.get("fact_campaign_cost")

@@ -145,12 +145,16 @@ class Warehouse:
         with self._lock:
             if name in self._stored:
                 return self._stored[name]
-            lock = self._name_locks.setdefault(name, threading.RLock())
-        with lock:
+        with self.name_lock(name):
             if name in self._stored:
                 return self._stored[name]
             return self.store(name, build(), partition_by)
 
+    def name_lock(self, name: str) -> threading.RLock:
+        """The lock that serialises builds of table ``name`` (other tables build concurrently)."""
+        with self._lock:
+            return self._name_locks.setdefault(name, threading.RLock())
+
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
