@@ -38,9 +38,28 @@ def check_row(spark, check, table, column, severity, affected, passed) -> DataFr
 
 
 # ------------------------------------------------------------------ counts
+def tagged_union(tables: dict[str, DataFrame], column: str | None = None) -> DataFrame:
+    """All tables' rows as (table_name[, value]) in one relation, so a family of checks shuffles once."""
+    parts = []
+    for name, df in tables.items():
+        cols = [F.lit(name).alias("table_name")]
+        if column is not None:
+            cols.append(F.col(column).cast("string").alias("v"))
+        parts.append(df.select(*cols))
+    return union_all(parts)
+
+
+def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count per table from one aggregate over the tagged union; empty tables count 0."""
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    counts = tagged_union(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return F.broadcast(names).join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()])
+    counts = table_sizes(tables)
     # one row per table: ranking them in one partition is bounded by the table count
     w = Window.orderBy(F.col("row_count").desc(), F.col("table_name"))
     return counts.select(F.row_number().over(w).cast("int").alias("rank"), "table_name", "row_count")
@@ -49,17 +68,17 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def check_min_rows(spark, tables: dict[str, DataFrame | None], min_rows: int = 1,
                    critical_tables=("product_catalog",)) -> DataFrame:
     """``tables`` maps each required name to its DataFrame, or None when it does not exist."""
-    frames = []
-    for name, df in tables.items():
-        if df is None:
-            frames.append(check_row(spark, "min_rows", name, None, CRITICAL, 0, False))
-            continue
-        sev = CRITICAL if name in critical_tables else MEDIUM
-        frames.append(df.agg(F.count(F.lit(1)).alias("affected_rows")).select(
-            F.lit("min_rows").alias("check_name"), F.lit(name).alias("table_name"),
-            F.lit(None).cast("string").alias("column_name"), F.lit(sev).alias("severity"),
-            "affected_rows", (F.col("affected_rows") >= min_rows).alias("passed")))
-    return union_all(frames)
+    present = {n: df for n, df in tables.items() if df is not None}
+    rules = spark.createDataFrame(
+        [(n, df is not None, n in critical_tables) for n, df in tables.items()],
+        "table_name string, exists boolean, critical boolean")
+    sizes = table_sizes(present) if present else spark.createDataFrame([], "table_name string, row_count bigint")
+    rows = F.broadcast(rules).join(sizes, "table_name", "left")
+    n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    severity = F.when(~F.col("exists") | F.col("critical"), CRITICAL).otherwise(MEDIUM)
+    return rows.select(F.lit("min_rows").alias("check_name"), "table_name",
+                       F.lit(None).cast("string").alias("column_name"), severity.alias("severity"),
+                       n.alias("affected_rows"), (F.col("exists") & (n >= min_rows)).alias("passed"))
 
 
 NULL_CHECKED = ["customer_key", "product_key", "merchant_key", "staff_key", "campaign_key",
@@ -84,18 +103,23 @@ DUPLICATE_CHECKED = [
 ]
 
 
-def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return per_key.agg(
-        F.count(F.lit(1)).alias("repeated_keys"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("affected_rows"),
-    ).select(F.lit("duplicate_keys").alias("check_name"), F.lit(table).alias("table_name"),
-             F.lit(key).alias("column_name"), F.lit(HIGH).alias("severity"), "repeated_keys",
-             "affected_rows", (F.col("affected_rows") == 0).alias("passed"))
-
-
-def check_duplicate_keys(source) -> DataFrame:
-    return union_all([duplicate_keys(source(t), t, k) for t, k in DUPLICATE_CHECKED])
+def check_duplicate_keys(source, pairs=None) -> DataFrame:
+    """Repeated raw keys per (table, column), all pairs from one grouped pass over their union."""
+    pairs = pairs or DUPLICATE_CHECKED
+    parts = [source(t).select(F.lit(t).alias("table_name"), F.lit(k).alias("column_name"),
+                              F.col(k).cast("string").alias("v")) for t, k in pairs]
+    keys = union_all(parts).where(F.col("v").isNotNull())
+    per_key = keys.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    per_pair = per_key.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("repeated_keys"), F.sum(F.col("n") - 1).alias("surplus"))
+    spark = keys.sparkSession
+    listed = spark.createDataFrame(list(pairs), "table_name string, column_name string")
+    rows = F.broadcast(listed).join(per_pair, ["table_name", "column_name"], "left")
+    affected = F.coalesce(F.col("surplus"), F.lit(0)).cast("bigint")
+    return rows.select(F.lit("duplicate_keys").alias("check_name"), "table_name", "column_name",
+                       F.lit(HIGH).alias("severity"),
+                       F.coalesce(F.col("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
+                       affected.alias("affected_rows"), (affected == 0).alias("passed"))
 
 
 def orphans(refs: DataFrame, ref_col: str, targets: DataFrame, target_col: str, table: str,
@@ -116,12 +140,28 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame], dim_date: Da
         frames.append(orphans(fact, ident, dims[entity].where(F.col("is_current")), ident, "fact_orders", max_bytes))
     for col in ("order_date_key", "estimated_arrival_key"):
         frames.append(orphans(fact, col, dim_date, "date_key", "fact_orders", max_bytes))
-    headers = source("order_headers")
-    for table in ("order_lines", "order_assignments", "delivery_delays", "campaign_transactions"):
-        frames.append(orphans(source(table), "order_id", headers, "order_id", table, 0))
+    frames.append(staging_orphans(source))
     return union_all(frames)
 
 
+ORDER_ID_TABLES = ("order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
+
+
+def staging_orphans(source, tables=ORDER_ID_TABLES) -> DataFrame:
+    """Order ids of staging tables with no header, from one anti join over their union."""
+    refs = union_all([source(t).select(F.lit(t).alias("table_name"), "order_id") for t in tables]) \
+        .where(F.col("order_id").isNotNull())
+    headers = source("order_headers").select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    missing = refs.join(headers, "order_id", "left_anti").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n"))
+    listed = refs.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
+    rows = F.broadcast(listed).join(missing, "table_name", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return rows.select(F.lit("foreign_key").alias("check_name"), "table_name",
+                       F.lit("order_id").alias("column_name"), F.lit(CRITICAL).alias("severity"),
+                       n.alias("affected_rows"), (n == 0).alias("passed"))
+
+
 def check_business_rules(fact: DataFrame, as_of) -> DataFrame:
     day = F.lit(as_of).cast("date")
     order_day = F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
