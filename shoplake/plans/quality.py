@@ -54,7 +54,7 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     names = spark.createDataFrame([(n,) for n in tables], "table_name string")
     counts = tagged_union(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    return F.broadcast(names).join(counts, "table_name", "left").select(
+    return names.join(counts, "table_name", "left").select(
         "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
@@ -73,7 +73,7 @@ def check_min_rows(spark, tables: dict[str, DataFrame | None], min_rows: int = 1
         [(n, df is not None, n in critical_tables) for n, df in tables.items()],
         "table_name string, exists boolean, critical boolean")
     sizes = table_sizes(present) if present else spark.createDataFrame([], "table_name string, row_count bigint")
-    rows = F.broadcast(rules).join(sizes, "table_name", "left")
+    rows = rules.join(sizes, "table_name", "left")
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     severity = F.when(~F.col("exists") | F.col("critical"), CRITICAL).otherwise(MEDIUM)
     return rows.select(F.lit("min_rows").alias("check_name"), "table_name",
@@ -114,7 +114,7 @@ def check_duplicate_keys(source, pairs=None) -> DataFrame:
         F.count(F.lit(1)).alias("repeated_keys"), F.sum(F.col("n") - 1).alias("surplus"))
     spark = keys.sparkSession
     listed = spark.createDataFrame(list(pairs), "table_name string, column_name string")
-    rows = F.broadcast(listed).join(per_pair, ["table_name", "column_name"], "left")
+    rows = listed.join(per_pair, ["table_name", "column_name"], "left")
     affected = F.coalesce(F.col("surplus"), F.lit(0)).cast("bigint")
     return rows.select(F.lit("duplicate_keys").alias("check_name"), "table_name", "column_name",
                        F.lit(HIGH).alias("severity"),
@@ -155,7 +155,7 @@ def staging_orphans(source, tables=ORDER_ID_TABLES) -> DataFrame:
     missing = refs.join(headers, "order_id", "left_anti").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n"))
     listed = refs.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
-    rows = F.broadcast(listed).join(missing, "table_name", "left")
+    rows = listed.join(missing, "table_name", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return rows.select(F.lit("foreign_key").alias("check_name"), "table_name",
                        F.lit("order_id").alias("column_name"), F.lit(CRITICAL).alias("severity"),
@@ -187,7 +187,7 @@ def quality_report(checks: DataFrame) -> DataFrame:
         F.count_if(~F.col("passed")).alias("failed_checks"),
         F.sum(F.when(~F.col("passed"), F.col("affected_rows")).otherwise(0)).alias("affected_rows"))
     verdict = checks.agg(F.count_if((F.col("severity") == CRITICAL) & ~F.col("passed")).alias("critical_failed"))
-    out = F.broadcast(levels).join(per, "severity", "left").crossJoin(F.broadcast(verdict))
+    out = levels.join(per, "severity", "left").crossJoin(F.broadcast(verdict))
     return out.select(
         "severity",
         F.coalesce("checks", F.lit(0)).cast("bigint").alias("checks"),
