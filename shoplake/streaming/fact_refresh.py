@@ -57,11 +57,13 @@ class FactRefresher:
                    .select("order_id").where(F.col("order_id").isNotNull()).distinct())
         sources = {t: self.seen(t).join(touched, "order_id", "left_semi") for t in ORDER_TABLES}
         dims = dict(self.fixed_dims)
-        # merchants and campaigns are those named on the rows seen so far
+        # Merchants and campaigns are those named on orders. A touched order's own assignment and
+        # campaign rows are among its seen rows, so dimensions built from the touched orders' rows
+        # know every id these orders carry; the work per batch stays proportional to the batch.
         dims["merchant"] = D.with_surrogate_key(D.dim_merchant(
-            self.seen("order_assignments"), self.merchant_master, self.as_of, self.max_bytes), "merchant_key")
+            sources["order_assignments"], self.merchant_master, self.as_of, self.max_bytes), "merchant_key")
         dims["campaign"] = D.with_surrogate_key(D.dim_campaign(
-            self.seen("campaign_transactions"), self.campaign_master, self.as_of, self.max_bytes), "campaign_key")
+            sources["campaign_transactions"], self.campaign_master, self.as_of, self.max_bytes), "campaign_key")
         fresh = FX.fact_orders(sources["order_headers"], sources["order_lines"], sources["order_assignments"],
                                sources["delivery_delays"], sources["campaign_transactions"], dims, self.as_of,
                                self.max_bytes)
