@@ -43,3 +43,37 @@ def test_processing_quantiles_within_rank_error(spark, sf_dir):
             lo = sum(1 for x in vs if x < v)
             hi = sum(1 for x in vs if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (name, q, v)
+
+
+def test_approx_profile_within_five_percent(spark, sf_dir):
+    wh = Warehouse(spark, sf_dir)
+    tables = {t: wh.source(t) for t in ("order_lines", "order_headers", "order_assignments")}
+    got = {(r["table_name"], r["column_name"]): r for r in A.approx_profile_distinct(tables).collect()}
+    for name, df in tables.items():
+        n = df.count()
+        for c in df.columns:
+            exact = df.where(F.col(c).isNotNull()).select(c).distinct().count()
+            r = got[(name, c)]
+            assert r["rows"] == n and r["nulls"] == df.where(F.col(c).isNull()).count()
+            if exact < 100:
+                assert r["distinct_estimate"] == exact
+            else:
+                assert abs(r["distinct_estimate"] - exact) <= 0.05 * exact, (name, c)
+
+
+def test_profile_table_matches_brute_force(spark):
+    from shoplake.plans.quality import profile_table
+    # made-up rows: nulls, a repeated row and a column with mostly one value
+    rows = [(1, "a", None), (1, "a", None), (2, None, 5.0), (3, "b", 5.0), (4, "b", 5.0), (5, "c", 7.5)]
+    df = spark.createDataFrame(rows, "k int, s string, x double")
+    got = {r["column_name"]: r for r in profile_table("t", df).collect()}
+    n = len(rows)
+    for i, c in enumerate(df.columns):
+        values = [r[i] for r in rows]
+        distinct = len(set(values))
+        nulls = sum(v is None for v in values)
+        r = got[c]
+        assert (r["rows"], r["nulls"], r["distinct_values"], r["repeats"]) == (n, nulls, distinct, n - distinct)
+        assert r["flagged"] == (nulls > 0 or (n - distinct) > 0.1 * n)
+        assert r["duplicate_rows"] == n - len(set(rows))
+    assert got["k"]["data_type"] == "int" and got["x"]["data_type"] == "double"
