@@ -92,16 +92,32 @@ def _literal(value) -> str:
     return str(value)
 
 
-def statement(name: str, as_of: dt.datetime, **params) -> str:
-    """A self-contained statement for ``name`` over the staging tables."""
+def common_table_expressions(names: list[str], as_of: dt.datetime, extra: dict[str, str] | None = None,
+                              **params) -> list[tuple[str, str]]:
+    """(name, body) pairs defining ``names`` and everything they read, in dependency order.
+
+    ``extra`` adds relations given as SQL text (with their own ``{...}`` tokens) that are
+    listed after the library's relations they may read.
+    """
     values = {"AS_OF": _literal(as_of)}
     values.update({k.upper(): _literal(v) for k, v in params.items()})
-    parts = []
-    for rel in _ordered(name, []):
-        body = sql_text(rel)
+    ordered: list[str] = []
+    for name in names:
+        _ordered(name, ordered)
+    bodies = [(rel, sql_text(rel)) for rel in ordered] + list((extra or {}).items())
+    out = []
+    for rel, body in bodies:
         for token, lit in values.items():
             body = body.replace("{" + token + "}", lit)
-        body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
-        parts.append((rel, body))
+        out.append((rel, "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))))
+    return out
+
+
+def with_clause(parts: list[tuple[str, str]], final: str) -> str:
     ctes = ",\n".join(f"{rel} AS (\n{body}\n)" for rel, body in parts)
-    return f"WITH {ctes}\nSELECT * FROM {name}"
+    return f"WITH {ctes}\nSELECT * FROM {final}"
+
+
+def statement(name: str, as_of: dt.datetime, **params) -> str:
+    """A self-contained statement for ``name`` over the staging tables."""
+    return with_clause(common_table_expressions([name], as_of, **params), name)
