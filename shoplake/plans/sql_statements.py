@@ -67,6 +67,13 @@ DEPENDS_ON: dict[str, list[str]] = {
     "check_volume_anomalies": ["daily_sales"],
     "check_foreign_keys": ["fact_orders", "dim_date"],
     "order_fanout_report": [],
+    "check_nulls": ["fact_orders"],
+    "check_min_rows": [],
+    "quality_report": ["check_min_rows", "check_nulls", "check_duplicate_keys", "check_foreign_keys",
+                       "check_business_rules"],
+    "campaign_flow_audit": ["fact_orders", "fact_campaign_performance"],
+    "reconcile_layers": ["daily_sales", "fact_campaign_performance"],
+    "top_repeated_keys": [],
 }
 
 
