@@ -36,29 +36,29 @@ def dim_date(wh: Warehouse) -> DataFrame:
 def dim_customer(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_customer", lambda: D.with_surrogate_key(
         D.dim_customer(wh.source("customer_profiles"), wh.source("customer_jobs"),
-                       wh.source("customer_cards"), wh.as_of), "customer_key"))
+                       wh.source("customer_cards"), wh.as_of), "customer_key", "customer_id"))
 
 
 def dim_product(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_product", lambda: D.with_surrogate_key(
-        D.dim_product(wh.source("product_catalog"), wh.as_of), "product_key"))
+        D.dim_product(wh.source("product_catalog"), wh.as_of), "product_key", "product_id"))
 
 
 def dim_merchant(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_merchant", lambda: D.with_surrogate_key(
         D.dim_merchant(wh.source("order_assignments"), wh.source("merchant_master"), wh.as_of,
-                       broadcast_bytes(wh)), "merchant_key"))
+                       broadcast_bytes(wh)), "merchant_key", "merchant_id"))
 
 
 def dim_staff(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_staff", lambda: D.with_surrogate_key(
-        D.dim_staff(wh.source("staff_master"), wh.as_of), "staff_key"))
+        D.dim_staff(wh.source("staff_master"), wh.as_of), "staff_key", "staff_id"))
 
 
 def dim_campaign(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_campaign", lambda: D.with_surrogate_key(
         D.dim_campaign(wh.source("campaign_transactions"), wh.source("campaign_master"), wh.as_of,
-                       broadcast_bytes(wh)), "campaign_key"))
+                       broadcast_bytes(wh)), "campaign_key", "campaign_id"))
 
 
 def entity_dims(wh: Warehouse) -> dict[str, DataFrame]:

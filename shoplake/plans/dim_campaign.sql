@@ -9,7 +9,7 @@ WITH seen AS (
     SELECT *, row_number() OVER (PARTITION BY cid ORDER BY raw_id, master_name ASC NULLS LAST) AS rn
     FROM seen WHERE cid IS NOT NULL
 )
-SELECT cid AS campaign_id, coalesce(master_name, 'Unknown Campaign') AS campaign_name,
+SELECT CAST(cid AS BIGINT) AS campaign_key, cid AS campaign_id, coalesce(master_name, 'Unknown Campaign') AS campaign_name,
        'Marketing' AS campaign_type, CAST(NULL AS VARCHAR) AS campaign_description,
        CAST(NULL AS VARCHAR) AS discount,
        {AS_OF} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date, TRUE AS is_current,

@@ -20,7 +20,7 @@ WITH pj AS (
            j_uid ASC NULLS LAST, c_uid ASC NULLS LAST, name ASC NULLS LAST, job_title, job_level) AS rn
     FROM keyed WHERE customer_id IS NOT NULL
 )
-SELECT customer_id, name, job_title, job_level,
+SELECT CAST(customer_id AS BIGINT) AS customer_key, customer_id, name, job_title, job_level,
        {AS_OF} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date, TRUE AS is_current,
        {AS_OF} AS created_at, {AS_OF} AS updated_at
 FROM ranked WHERE rn = 1

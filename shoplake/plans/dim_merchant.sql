@@ -9,7 +9,7 @@ WITH seen AS (
     SELECT *, row_number() OVER (PARTITION BY mid ORDER BY raw_id, merchant_name) AS rn
     FROM seen WHERE mid IS NOT NULL
 )
-SELECT mid AS merchant_id, merchant_name,
+SELECT CAST(mid AS BIGINT) AS merchant_key, mid AS merchant_id, merchant_name,
        {AS_OF} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date, TRUE AS is_current,
        {AS_OF} AS created_at, {AS_OF} AS updated_at
 FROM ranked WHERE rn = 1

@@ -8,7 +8,7 @@ WITH keyed AS (
            unnamed_0 ASC NULLS LAST) AS rn
     FROM keyed WHERE pid IS NOT NULL
 )
-SELECT pid AS product_id, product_name, product_type, CAST(price AS DECIMAL(12,2)) AS price,
+SELECT CAST(pid AS BIGINT) AS product_key, pid AS product_id, product_name, product_type, CAST(price AS DECIMAL(12,2)) AS price,
        {AS_OF} AS effective_date, TIMESTAMP '9999-12-31 00:00:00' AS end_date, TRUE AS is_current,
        {AS_OF} AS created_at, {AS_OF} AS updated_at
 FROM ranked WHERE rn = 1

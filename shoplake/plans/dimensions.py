@@ -54,9 +54,17 @@ def with_validity(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def with_surrogate_key(df: DataFrame, key: str) -> DataFrame:
-    """A distinct bigint per row, placed first. Assign right before storing the table."""
-    return df.select(F.monotonically_increasing_id().alias(key), *df.columns)
+def with_surrogate_key(df: DataFrame, key: str, id_col: str | None = None) -> DataFrame:
+    """A distinct bigint per row, placed first.
+
+    A freshly built dimension has one row per integer business id, so that id
+    is its key: distinct, stable across rebuilds, and free of any ordering.
+    Without an id column the key is a per-partition counter, assigned in the
+    stage that stores the table. Merges give later versions keys above the
+    largest stored key.
+    """
+    value = F.col(id_col).cast("bigint") if id_col else F.monotonically_increasing_id()
+    return df.select(value.alias(key), *df.columns)
 
 
 # ------------------------------------------------------------------ calendar

@@ -9,11 +9,11 @@ from tests.compare import assert_same_rows, duck_connection
 
 LAYERS = [
     ("dim_date", ()),
-    ("dim_customer", ("customer_key",)),
-    ("dim_product", ("product_key",)),
-    ("dim_merchant", ("merchant_key",)),
-    ("dim_staff", ("staff_key",)),
-    ("dim_campaign", ("campaign_key",)),
+    ("dim_customer", ()),
+    ("dim_product", ()),
+    ("dim_merchant", ()),
+    ("dim_staff", ()),
+    ("dim_campaign", ()),
     ("fact_campaign_performance", ("campaign_perf_key", "campaign_key")),
 ]
 
