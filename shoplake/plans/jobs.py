@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import build as B
 from shoplake.plans import facts as FX
-from shoplake.plans import marts as M
 from shoplake.plans import measures as MS
 from shoplake.plans import roas as R
 from shoplake.plans.warehouse import DEFAULT_AS_OF, Warehouse, warehouse_for

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.ids import first_digits_id
-from shoplake.functions.numeric import round_percent, round_ratio
+from shoplake.functions.numeric import round_percent
 from shoplake.operators.joins import lookup_join
 
 CRITICAL, HIGH, MEDIUM, LOW = "CRITICAL", "HIGH", "MEDIUM", "LOW"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import round_amount_ratio, round_mean, round_percent, round_ratio, units
 from shoplake.operators.joins import lookup_join
-from shoplake.plans.marts import campaign_rows_with_orders, current
+from shoplake.plans.marts import current
 
 DEFAULT_CAMPAIGN_COST = 100000
 COST_TYPE = "digital_marketing"
