@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable
@@ -24,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.cleanse import CALENDAR_END, CALENDAR_START
+from shoplake.session import shared_work_dir
 
 DEFAULT_AS_OF = "2023-10-01 00:00:00"
 
@@ -43,16 +43,6 @@ STAGING_TABLES = (
 )
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="shoplake-")
-        spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
-    return configured.rstrip("/")
-
-
 def parse_as_of(as_of) -> dt.datetime:
     if isinstance(as_of, dt.datetime):
         return as_of

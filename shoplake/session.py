@@ -1,38 +1,63 @@
-"""Making this package importable on the executors.
-
-Jobs that run Python on the executors (the file decoders) need the package
-there too. On a cluster it is normally installed on every node; when it is
-not, :func:`ship_package` zips the package once per Spark context into the
-shared work folder and adds it with ``addPyFile``, which puts it on every
-Python worker's path.
-"""
+"""What jobs need from the Spark session: a shared folder, and this package on the executors."""
 
 from __future__ import annotations
 
 import importlib
 import os
+import tempfile
 import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[tuple[str, str]] = set()
 _LOCK = threading.Lock()
 
 
+def shared_work_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for intermediate tables.
+
+    It is ``spark.checkpoint.dir``, or the context's checkpoint folder. A
+    local session without either gets a fresh temporary folder; on a cluster
+    that would be a different disk on every machine, so there it is an error.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("no shared folder: start the session with spark.checkpoint.dir set to a folder "
+                               "that the driver and all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
+        configured = spark.sparkContext.getCheckpointDir()
+    return configured.rstrip("/")
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    It cuts the lineage like a checkpoint, survives lost executors, and later
+    scans of it read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession, package: str = "shoplake") -> None:
+    """Put ``package`` on every Python worker's path, once per Spark context.
+
+    On a cluster it is normally installed on every node; when it is not, the
+    executors fetch this copy from the driver (``addPyFile``).
+    """
     key = (spark.sparkContext.applicationId, package)
     with _LOCK:
         if key in _SHIPPED:
             return
-        from shoplake.plans.warehouse import shared_work_dir
-
         root = os.path.dirname(importlib.import_module(package).__file__)
         base = os.path.dirname(root)
-        folder = f"{shared_work_dir(spark)}/pyfiles-{uuid.uuid4().hex[:10]}".removeprefix("file:")
-        os.makedirs(folder, exist_ok=True)
-        archive = os.path.join(folder, f"{package}.zip")
+        archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{package}.zip")
         with zipfile.ZipFile(archive, "w") as z:
             for dirpath, _, files in os.walk(root):
                 for name in files:

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -19,7 +18,6 @@ def data_root() -> Path:
 def spark():
     from pyspark.sql import SparkSession
 
-    scratch = tempfile.mkdtemp(prefix="shoplake-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("shoplake-tests")
@@ -30,9 +28,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
