@@ -88,6 +88,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] | None = N
     leaves = sized.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     total = F.sum("tokens").over(Window.partitionBy(F.lit(0))) * budget_share
     budgets = leaf_budgets(leaves.withColumn("all", total), F.col("all"), weights, max_epochs).drop("all")
+    budgets = budgets.withColumn("budget", F.round("budget").cast("long"))
     passes = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens"))).otherwise(1).cast("int")
     plans = materialize(budgets.withColumn("passes", passes)
                         .withColumn("rest", F.col("budget") - F.col("passes") * F.col("tokens")).drop("tokens"), "budgets")
@@ -105,14 +106,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, dict[str, float]] | None = N
     ends = inside.where(F.col("upto") <= F.col("rest")).groupBy(*LEVELS).agg(F.max("order").alias("end"))
     start = F.shiftleft(F.col("bucket").cast("long"), 64 - BUCKETS_BITS)  # every earlier bucket is taken whole
     cuts = (plans.join(last, list(LEVELS), "left").join(ends, list(LEVELS), "left")
-            .select(*[F.col(c).alias(f"__{c}") for c in LEVELS], F.col("passes").alias("__passes"),
+            .select(*[F.col(c).alias(f"__{c}") for c in LEVELS], F.col("passes").alias("__passes"), F.col("rest").alias("__rest"),
                     start.alias("__start"), F.col("end").alias("__end")))
     cuts = materialize(cuts, "cuts")
 
     named = docs.select("*", *[c.alias(f"__leaf_{n}") for c, n in zip(leaf, LEVELS, strict=True)])
     chosen = named.join(cuts, reduce(lambda a, b: a & b, [F.col(f"__leaf_{n}") == F.col(f"__{n}") for n in LEVELS]))
     place = F.xxhash64(F.lit(seed), F.col("__passes"), F.col(key))
-    once_more = F.coalesce((place < F.col("__start")) | (place <= F.col("__end")), F.lit(False))
+    once_more = (F.col("__rest") > 0) & F.coalesce((place < F.col("__start")) | (place <= F.col("__end")), F.lit(False))
     times = F.col("__passes") + once_more.cast("int")
     rows = chosen.where(times > 0).withColumn("__epoch", F.explode(F.sequence(F.lit(1), times)))
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns], *([F.col("__epoch").alias(epoch)] if epoch else []))
