@@ -39,7 +39,7 @@ PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS
 #: str.split() also splits at these four, which are not white space to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-REMEMBERED = 250_000  # chunks of text, per worker process
+REMEMBERED = 150_000  # chunks of text, per worker process
 LONG = 48  # characters; longer chunks are rare and not remembered
 NEVER = 1 << 30
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from shoplake.session import ship_package
 
+ROWS = 512  # texts held as Python objects at once
+
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[str]], list[pa.Array]]], fields: str,
               text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -31,7 +33,10 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list[str]], list[pa.
     def run(batches):
         work = make()
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *work(texts)], names=names)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                texts = [t or "" for t in part.column(len(kept)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *work(texts)], names=names)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
