@@ -145,12 +145,14 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     """``measured`` with ``base_failed`` and ``kept``.
 
     A stratum that the cutoffs do not know is held to the base rule alone.
+    The cutoffs, a row per stratum out of :func:`learn_cutoffs`, are
+    broadcast: joining on the stratum would send a whole language to one task.
     """
     over = F.lit(False)
     for name, (value, _) in rules().items():
         over = over | F.coalesce(value >= F.col(f"__cut.max_{name}"), F.lit(False))
     rows = measured.alias("__row").join(
-        cutoffs.alias("__cut"), F.coalesce(F.col(f"__row.{stratum}").cast("string"), F.lit("")) == F.col("__cut.stratum"), "left")
+        F.broadcast(cutoffs.alias("__cut")), F.coalesce(F.col(f"__row.{stratum}").cast("string"), F.lit("")) == F.col("__cut.stratum"), "left")
     return rows.select("__row.*", base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept"))
 
 
