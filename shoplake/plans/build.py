@@ -97,15 +97,14 @@ def fact_orders(wh: Warehouse) -> DataFrame:
             F.count_if(F.col("delay_rows") > 1).alias("orders_with_repeated_delays"),
             F.count_if(F.col("campaign_rows") > 1).alias("orders_with_repeated_campaign_rows"),
         )
-        stored = wh.store("fact_orders", fact)
-        report = dict(written.get)
-        report["dated_orders"] = orders_seen.get["orders"]
-        wh.reports["fact_orders"] = report
-        if report["rows"] > report["dated_orders"]:
-            wh.forget("fact_orders")
-            raise DuplicateOrderError(
-                f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
-        return stored
+
+        def check() -> None:
+            report = dict(written.get) | {"dated_orders": orders_seen.get["orders"]}
+            wh.reports["fact_orders"] = report
+            if report["rows"] > report["dated_orders"]:
+                raise DuplicateOrderError(f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
+
+        return wh.store("fact_orders", fact, check=check)
 
     if wh.is_stored("fact_orders"):
         return wh._stored["fact_orders"]
@@ -207,7 +206,7 @@ def campaign_cost_ledger(wh: Warehouse) -> DataFrame:
     with wh.name_lock("fact_campaign_cost"):
         if wh.is_stored("fact_campaign_cost_loaded"):
             return wh._stored["fact_campaign_cost"]
-        previous = wh._stored.get("fact_campaign_cost")
+        previous = wh.previous("fact_campaign_cost")
         entries = R.cost_ledger_entries(costed_campaigns(wh), wh.as_of)
         ledger = wh.store("fact_campaign_cost", R.append_missing_entries(previous, entries))
         wh._stored["fact_campaign_cost_loaded"] = ledger

@@ -1,9 +1,9 @@
--- Rival daily mart on gross revenue from a start day.
-SELECT d.full_date, d.year, d.month,
-       count(DISTINCT f.order_id) AS daily_orders, count(DISTINCT f.customer_id) AS daily_customers,
-       CAST(sum(f.gross_amount) AS DECIMAL(24,2)) AS daily_revenue,
-       CAST(round(CAST(avg(f.gross_amount) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS avg_order_value,
-       CAST(sum(f.quantity) AS BIGINT) AS daily_quantity_sold
-FROM fact_orders f JOIN dim_date d ON d.date_key = f.order_date_key
-WHERE d.full_date >= {SINCE}
-GROUP BY d.full_date, d.year, d.month
+-- Gross sales per order day since a start day, found by date key without the calendar.
+SELECT strptime(order_date_key::VARCHAR, '%Y%m%d')::DATE AS full_date,
+       order_date_key // 10000 AS year, order_date_key // 100 % 100 AS month,
+       count(*) AS daily_orders, count(DISTINCT customer_id) AS daily_customers, sum(gross_amount)::DECIMAL(24,2) AS daily_revenue,
+       round(sum(gross_amount)::DECIMAL(38,10) / count(*), 2)::DECIMAL(18,2) AS avg_order_value,
+       sum(quantity)::BIGINT AS daily_quantity_sold
+FROM fact_orders
+WHERE order_date_key >= strftime({SINCE}, '%Y%m%d')::INT
+GROUP BY order_date_key

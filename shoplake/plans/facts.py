@@ -25,6 +25,10 @@ from shoplake.plans.dimensions import first_by_order, nulls_last
 # Fixed texts of the order fact.
 DISCOUNT_ZERO = 0
 
+# The first quantity and revenue that the fact's int and decimal(14,2) columns cannot hold.
+MAX_QUANTITY = 2**31 - 1
+MAX_REVENUE = 10**12
+
 # Columns of the order fact as reported (dimension ids, not surrogate keys).
 FACT_ORDER_COLUMNS = [
     "order_id", "customer_id", "product_id", "merchant_id", "staff_id", "campaign_id",
@@ -172,7 +176,10 @@ def order_measures(orders: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) ->
         round_ratio(F.col("_gross_units"), F.col("_den"), 2, "decimal(14,2)"))
     unit_price = F.coalesce(round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(12,2)"),
                             F.lit(0).cast("decimal(12,2)"))
-    quantity = F.coalesce(tq.try_cast("int"), F.lit(1))
+    too_much = F.concat(F.lit("order "), F.col("order_id"), F.lit(" has a quantity or revenue too large to store: quantity "), tq)
+    overflow = (tq > MAX_QUANTITY) | (F.col("_gross_units") >= F.col("_den") * F.lit(MAX_REVENUE).cast(WHOLE))
+    quantity = F.when(tq.isNull(), 1).when(overflow, F.raise_error(too_much).cast("int")).otherwise(tq.try_cast("int"))
+    gross = F.when(overflow, F.raise_error(too_much).cast("decimal(14,2)")).otherwise(gross)
     if policy.mean_price_without_digits:
         mean_price = round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(14,2)")
         gross = F.when(tq.isNull() & ps.isNotNull(), mean_price).otherwise(gross)

@@ -51,11 +51,17 @@ def dim_campaign(spark, staging_dir) -> DataFrame:
 
 # ------------------------------------------------------------------ facts
 def load_fact_orders(spark, staging_dir) -> DataFrame:
-    return B.fact_report(B.fact_orders(open_warehouse(spark, staging_dir)))
+    """Load the order fact from the staging tables as they are now; layers built on it follow when next asked for."""
+    wh = open_warehouse(spark, staging_dir)
+    wh.begin_load()
+    return B.fact_report(B.fact_orders(wh))
 
 
 def load_fact_campaign_performance(spark, staging_dir) -> DataFrame:
-    return B.fact_campaign_performance(open_warehouse(spark, staging_dir)).select(*FX.FACT_CAMPAIGN_COLUMNS)
+    """Load the campaign fact from the staging tables as they are now."""
+    wh = open_warehouse(spark, staging_dir)
+    wh.begin_load()
+    return B.fact_campaign_performance(wh).select(*FX.FACT_CAMPAIGN_COLUMNS)
 
 
 def order_line_rollup(spark, staging_dir) -> DataFrame:
@@ -327,12 +333,20 @@ def quality_verdict(wh: Warehouse) -> DataFrame:
     """The severity report; failed checks are appended to the stored issues table."""
     from shoplake.plans import quality as Q
     checks = wh.store("quality_checks", all_checks(wh))
-    issues = Q.issues_to_record(checks, wh.as_of)
-    previous = wh._stored.get("data_quality_issues")
-    wh.store("data_quality_issues", issues if previous is None else previous.unionByName(issues))
+    record_issues(wh, checks)
     return Q.quality_report(checks)
 
 
+def record_issues(wh: Warehouse, checks: DataFrame) -> DataFrame:
+    """Append the failed checks to the stored issues table, replacing those of the same load time."""
+    from shoplake.plans import quality as Q
+    issues = Q.issues_to_record(checks, wh.as_of)
+    earlier = wh.previous("data_quality_issues")
+    if earlier is not None:
+        issues = earlier.where(F.col("detected_at") != F.lit(wh.as_of).cast("timestamp_ntz")).unionByName(issues)
+    return wh.store("data_quality_issues", issues)
+
+
 def quality_report(spark, staging_dir) -> DataFrame:
     return quality_verdict(open_warehouse(spark, staging_dir))
 
@@ -403,7 +417,7 @@ def fact_sales_legacy(spark, staging_dir) -> DataFrame:
     wh = open_warehouse(spark, staging_dir)
     rows = FX.fact_sales_legacy(wh.source("order_headers"), wh.source("order_lines"), wh.source("delivery_delays"),
                                 wh.source("order_assignments"), B.entity_dims(wh), B.broadcast_bytes(wh))
-    previous = wh._stored.get("fact_sales")
+    previous = wh.previous("fact_sales")
     return wh.store("fact_sales", rows if previous is None else upsert(previous, rows, "order_id"))
 
 
@@ -441,7 +455,7 @@ def approx_processing_quantiles(spark, staging_dir) -> DataFrame:
 def approx_profile_distinct(spark, staging_dir) -> DataFrame:
     from shoplake.plans import approx as A
     wh = open_warehouse(spark, staging_dir)
-    return A.approx_profile_distinct({t: wh.source(t) for t in ("order_lines", "order_headers", "order_assignments")})
+    return A.approx_profile_distinct({t: wh.source(t) for t in ("order_lines", "order_headers", "campaign_transactions")})
 
 
 # ------------------------------------------------------------ added reports

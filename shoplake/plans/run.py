@@ -41,7 +41,7 @@ def run_warehouse(wh: Warehouse, fail_on_critical: bool = True) -> DataFrame:
         Q.check_business_rules(B.fact_orders(wh), wh.as_of).select(*Q.CHECK_COLUMNS),
     ])
     stored = wh.store("quality_checks", checks)
-    wh.store("data_quality_issues", Q.issues_to_record(stored, wh.as_of))
+    J.record_issues(wh, stored)
     report = Q.quality_report(stored).collect()
     spark = wh.spark
     layers = spark.createDataFrame([(n, c) for n, c in counts], "step string, row_count bigint").select(

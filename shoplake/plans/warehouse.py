@@ -9,7 +9,8 @@ Each built layer (dimensions, facts, marts) is written once with Spark's own
 writer and read back, so later jobs start from stored columns instead of
 re-running the lineage, and a lost executor only costs the stage that was
 running. The storage root defaults to a fresh folder under the cluster's
-shared ``spark.checkpoint.dir``.
+shared ``spark.checkpoint.dir``; a root that is given keeps its tables from
+run to run.
 """
 
 from __future__ import annotations
@@ -70,7 +71,6 @@ class Warehouse:
         self.calendar = calendar
         self._staging_reader = staging_reader
         self._stored: dict[str, DataFrame] = {}
-        self._versions: dict[str, int] = {}
         self._name_locks: dict[str, threading.RLock] = {}
         self.campaign_costs: DataFrame | None = None
         self._lock = threading.RLock()
@@ -103,30 +103,58 @@ class Warehouse:
         return os.path.exists(path.removeprefix("file:"))
 
     # --------------------------------------------------------------- outputs
-    def path(self, name: str) -> str:
-        """Folder of the current version of table ``name``."""
-        return f"{self.root}/{name}/v{self._versions.get(name, 0)}"
-
-    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def _folder(self, path: str):
+        """The Hadoop file system and path object of a folder in any store."""
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
+
+    def versions(self, name: str) -> dict[int, bool]:
+        """Version numbers of table ``name`` in storage, and whether each was written completely."""
+        fs, folder = self._folder(f"{self.root}/{name}")
+        if not fs.exists(folder):
+            return {}
+        found = {}
+        for entry in fs.listStatus(folder):
+            version = entry.getPath().getName().removeprefix("v")
+            if version.isdigit():
+                done, marker = self._folder(f"{self.root}/{name}/v{version}/_SUCCESS")
+                found[int(version)] = done.exists(marker)
+        return found
+
+    def previous(self, name: str) -> DataFrame | None:
+        """The newest complete version of table ``name``, also one that an earlier run stored."""
+        complete = [v for v, done in self.versions(name).items() if done]
+        return self.spark.read.parquet(f"{self.root}/{name}/v{max(complete)}") if complete else None
+
+    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              check: Callable[[], None] | None = None) -> DataFrame:
         """Replace the stored table ``name`` with ``df`` and return it as read back.
 
-        Each replacement is written to a new version folder and then switched
-        to, so a table can be rebuilt from its own previous version (Parquet
-        cannot overwrite a path that the same job reads).
+        Each replacement is a new version folder beside those of this and
+        earlier runs, so a failed job leaves the version before it in place
+        and a table can be rebuilt from itself. ``check`` runs after the
+        write; if it raises, the new version is removed again.
         """
-        with self._lock:
-            version = self._versions.get(name, 0) + 1
-        target = f"{self.root}/{name}/v{version}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        target = f"{self.root}/{name}/v{max(self.versions(name), default=0) + 1}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         writer.parquet(target)
+        if check is not None:
+            try:
+                check()
+            except Exception:
+                fs, made = self._folder(target)
+                fs.delete(made, True)
+                raise
         stored = self.spark.read.parquet(target)
         with self._lock:
-            self._versions[name] = version
             self._stored[name] = stored
         return stored
 
+    def begin_load(self) -> None:
+        """Start a new load: every layer is built again from the staging tables when next asked for."""
+        with self._lock:
+            self._stored.clear()
+
     def stored(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """The stored table ``name``, building and storing it on first use.
 
@@ -148,11 +176,6 @@ class Warehouse:
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
-    def forget(self, name: str) -> None:
-        """Mark a layer stale so the next request rebuilds it."""
-        with self._lock:
-            self._stored.pop(name, None)
-
 
 _OPEN: dict[tuple, Warehouse] = {}
 _OPEN_LOCK = threading.Lock()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import facts as FX
 from shoplake.plans import dimensions as D
+from shoplake.streaming.ingest import MAX_FILE_AGE
 
 ORDER_TABLES = ("order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
 BATCH_COL = "refresh_batch"
@@ -70,7 +71,7 @@ class FactRefresher:
         _write_partition(fresh.select(*FX.FACT_ORDER_COLUMNS), self.log_path, batch_id)
 
     def run(self, arrivals_dir: str, envelope_schema, checkpoint: str, max_files_per_trigger: int = 1) -> None:
-        stream = (self.spark.readStream.schema(envelope_schema)
+        stream = (self.spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE)
                   .option("maxFilesPerTrigger", max_files_per_trigger).parquet(arrivals_dir))
         query = (stream.writeStream.foreachBatch(self.apply_batch)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 BATCH_COL = "ingest_batch"
 
+# Spark skips new files this much older than the newest one it has seen. Copies keep old timestamps, so none may be too old.
+MAX_FILE_AGE = "36500d"
+
 
 def write_batch_partition(df: DataFrame, target: str, batch_id: int, batch_col: str = BATCH_COL) -> None:
     (df.withColumn(batch_col, F.lit(batch_id).cast("long"))
@@ -25,7 +28,7 @@ def write_batch_partition(df: DataFrame, target: str, batch_id: int, batch_col:
 def ingest_new_files(spark: SparkSession, source_dir: str, schema, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
     """Load every file under ``source_dir`` not loaded before into ``target``, then stop."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source_dir)

@@ -47,7 +47,7 @@ def test_processing_quantiles_within_rank_error(spark, sf_dir):
 
 def test_approx_profile_within_five_percent(spark, sf_dir):
     wh = Warehouse(spark, sf_dir)
-    tables = {t: wh.source(t) for t in ("order_lines", "order_headers", "order_assignments")}
+    tables = {t: wh.source(t) for t in ("order_lines", "order_headers", "campaign_transactions")}
     got = {(r["table_name"], r["column_name"]): r for r in A.approx_profile_distinct(tables).collect()}
     for name, df in tables.items():
         n = df.count()
