@@ -222,9 +222,11 @@ def calendar_rollup(wide_orders: DataFrame) -> DataFrame:
     rows = wide_orders.where(F.col("order_date").isNotNull()).select(
         F.col("order_year").alias("year"), F.col("order_quarter").alias("quarter"),
         F.col("order_month").alias("month"), "order_date", "net_amount")
-    g = rows.rollup("year", "quarter", "month", "order_date").agg(
-        F.sum("net_amount").cast("decimal(30,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
+    days = rows.groupBy("year", "quarter", "month", "order_date").agg(F.sum("net_amount").alias("net"), F.count("*").alias("n"))
+    # only the days, not the orders, are repeated for each level
+    g = days.rollup("year", "quarter", "month", "order_date").agg(
+        F.sum("net").cast("decimal(30,2)").alias("revenue"),
+        F.sum("n").alias("orders"),
         F.grouping_id().alias("gid"),
     )
     level = F.when(F.col("gid") == 15, "total").when(F.col("gid") == 7, "year") \

@@ -122,26 +122,25 @@ def check_duplicate_keys(source, pairs=None) -> DataFrame:
                        affected.alias("affected_rows"), (affected == 0).alias("passed"))
 
 
-def orphans(refs: DataFrame, ref_col: str, targets: DataFrame, target_col: str, table: str,
-            max_bytes: int) -> DataFrame:
-    keys = targets.select(F.col(target_col).alias(ref_col)).distinct()
-    missing = lookup_join(refs.select(ref_col).where(F.col(ref_col).isNotNull()), keys, ref_col, "left_anti", max_bytes)
-    return missing.agg(F.count(F.lit(1)).alias("affected_rows")).select(
-        F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
-        F.lit(ref_col).alias("column_name"), F.lit(CRITICAL).alias("severity"), "affected_rows",
-        (F.col("affected_rows") == 0).alias("passed"))
+def fact_orphans(fact: DataFrame, targets: dict[str, DataFrame], max_bytes: int) -> DataFrame:
+    """Per column of ``targets``, fact rows whose value is not among the target's keys, from one pass over the fact."""
+    rows = fact.select(*targets)
+    for name, keys in targets.items():
+        rows = lookup_join(rows, keys.distinct().withColumn(f"_{name}", F.lit(True)), name, "left", max_bytes)
+    missing = rows.agg(*[F.count_if(F.col(name).isNotNull() & F.col(f"_{name}").isNull()).alias(name) for name in targets])
+    counts = missing.unpivot([], list(targets), "column_name", "affected_rows")
+    return counts.select(
+        F.lit("foreign_key").alias("check_name"), F.lit("fact_orders").alias("table_name"), "column_name",
+        F.lit(CRITICAL).alias("severity"), "affected_rows", (F.col("affected_rows") == 0).alias("passed"))
 
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame, source,
                        max_bytes: int) -> DataFrame:
-    frames = []
-    for entity in ("customer", "product", "merchant", "staff", "campaign"):
-        ident = f"{entity}_id"
-        frames.append(orphans(fact, ident, dims[entity].where(F.col("is_current")), ident, "fact_orders", max_bytes))
+    targets = {f"{entity}_id": dims[entity].where(F.col("is_current")).select(f"{entity}_id")
+               for entity in ("customer", "product", "merchant", "staff", "campaign")}
     for col in ("order_date_key", "estimated_arrival_key"):
-        frames.append(orphans(fact, col, dim_date, "date_key", "fact_orders", max_bytes))
-    frames.append(staging_orphans(source))
-    return union_all(frames)
+        targets[col] = dim_date.select(F.col("date_key").alias(col))
+    return union_all([fact_orphans(fact, targets, max_bytes), staging_orphans(source)])
 
 
 ORDER_ID_TABLES = ("order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
