@@ -39,11 +39,6 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str] | str) -> DataFr
     return kept.unionByName(source.select(*target.columns))
 
 
-def any_differs(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Null-safe 'some watched column differs' between two aliased sides."""
-    return reduce(lambda a, b: a | b, [~left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def upsert_changed(target: DataFrame, source: DataFrame, key: str, watch: list[str],
                    frozen: list[str], stamp_col: str, stamp) -> DataFrame:
     """Upsert that rewrites a stored row only when a ``watch`` column changed.
@@ -69,11 +64,6 @@ def upsert_changed(target: DataFrame, source: DataFrame, key: str, watch: list[s
     return joined.select(*cols)
 
 
-def backfill_columns(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Add each absent column, filled with its default."""
-    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
-
-
 def update_from(target: DataFrame, source: DataFrame, key: list[str] | str,
                 assignments: dict[str, str]) -> DataFrame:
     """Set target columns from the matching source row; rows without a match are unchanged.

@@ -221,10 +221,6 @@ def performance_alerts(wh: Warehouse) -> DataFrame:
     return MS.performance_alerts(MS.revenue_growth(B.daily_sales(wh)), B.campaign_roas(wh))
 
 
-def columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
-
-
 # -------------------------------------------------------------- cleansing
 def parse_business_keys(spark, staging_dir) -> DataFrame:
     from shoplake.plans import cleansing as C

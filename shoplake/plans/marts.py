@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.cleanse import key_to_date
 from shoplake.functions.numeric import round_mean, round_percent, round_ratio, units
 from shoplake.operators.joins import lookup_join
 
@@ -227,7 +226,3 @@ def campaign_effectiveness(campaign_fact: DataFrame, dim_campaign: DataFrame, fa
         round_percent("campaigns_availed", "campaign_rows").alias("avail_rate"),
         "total_revenue",
     ).orderBy(F.col("total_revenue").desc_nulls_first(), "campaign_name")
-
-
-def date_of_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.withColumn(name, key_to_date(key))

@@ -214,9 +214,6 @@ def processing_time_distribution(fact: DataFrame) -> DataFrame:
         "q1", "median", "q3", "max_hours")
 
 
-LEVELS = {15: "total", 7: "year", 3: "quarter", 1: "month", 0: "day"}
-
-
 def calendar_rollup(wide_orders: DataFrame) -> DataFrame:
     """Revenue and orders at every calendar level; order ids are unique, so rows count orders."""
     rows = wide_orders.where(F.col("order_date").isNotNull()).select(

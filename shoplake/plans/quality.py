@@ -7,7 +7,6 @@ one aggregate per check family; only the one-row results are combined.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -31,12 +30,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def check_row(spark, check, table, column, severity, affected, passed) -> DataFrame:
-    return spark.createDataFrame(
-        [(check, table, column, severity, affected, passed)],
-        "check_name string, table_name string, column_name string, severity string, affected_rows bigint, passed boolean")
-
-
 # ------------------------------------------------------------------ counts
 def tagged_union(tables: dict[str, DataFrame], column: str | None = None) -> DataFrame:
     """All tables' rows as (table_name[, value]) in one relation, so a family of checks shuffles once."""
@@ -382,7 +375,3 @@ def check_dimension_history(dim: DataFrame, key: str = "customer_id", table: str
         F.lit(CRITICAL).alias("severity"), F.col(name).cast("bigint").alias("affected_rows"),
         (F.col(name) == 0).alias("passed"))
         for name in ("multiple_current", "inverted_validity", "overlapping_validity")])
-
-
-def as_day(value) -> dt.date:
-    return value.date() if isinstance(value, dt.datetime) else value
