@@ -7,6 +7,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from shoplake.plans.run import run_warehouse
+from shoplake.plans.update import update_warehouse
 from shoplake.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
 
@@ -17,13 +18,20 @@ def main(argv=None) -> int:
     parser.add_argument("--root", default=None, help="where to store the layers (default: under spark.checkpoint.dir)")
     parser.add_argument("--costs", default=None, help="Parquet cost list with campaign_name, campaign_cost")
     parser.add_argument("--no-gate", action="store_true", help="report critical quality failures without failing")
+    parser.add_argument("--update", action="store_true",
+                        help="update the warehouse under --root with newly loaded rows; prints the days that changed")
     args = parser.parse_args(argv)
+    if args.update and not args.root:
+        parser.error("--update needs --root")
 
     spark = SparkSession.builder.appName("shoplake").getOrCreate()
     wh = Warehouse(spark, args.staging_dir, root=args.root, as_of=args.as_of)
     if args.costs:
         wh.campaign_costs = spark.read.parquet(args.costs)
-    report = run_warehouse(wh, fail_on_critical=not args.no_gate)
+    if args.update:
+        report = update_warehouse(wh, fail_on_critical=not args.no_gate).where("is_restated").orderBy("full_date")
+    else:
+        report = run_warehouse(wh, fail_on_critical=not args.no_gate)
     report.show(100, truncate=False)
     print(f"stored under {wh.root}")
     return 0

@@ -26,10 +26,8 @@ def merge_type1(dim: DataFrame, snapshot: DataFrame, id_col: str, key_col: str,
     """Overwrite matched current rows (attributes, ``updated_at``); insert new ids; keep the rest."""
     ts = F.lit(as_of).cast("timestamp_ntz")
     cur, old = dim.where(F.col("is_current")), dim.where(~F.col("is_current"))
-    snap = snapshot.select(id_col, *[F.col(a).alias(f"new_{a}") for a in attrs])
+    snap = snapshot.select(id_col, *[F.col(a).alias(f"new_{a}") for a in attrs], F.lit(True).alias("_hit"))
     matched = cur.join(snap, id_col, "left")
-    present = cur.join(snap.select(id_col), id_col, "left_semi").select(id_col).withColumn("_hit", F.lit(True))
-    matched = matched.join(present, id_col, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     updated = matched.select(
         *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in attrs

@@ -7,6 +7,7 @@ once. Marts therefore scan the stored fact rather than re-running its joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
@@ -33,32 +34,42 @@ def dim_date(wh: Warehouse) -> DataFrame:
     return wh.stored("dim_date", lambda: D.dim_date(wh.spark, *wh.calendar).coalesce(1))
 
 
+def dimension_from_staging(wh: Warehouse, entity: str) -> DataFrame:
+    """An entity's dimension as the staging tables describe it now, one current row per id."""
+    if entity == "customer":
+        rows = D.dim_customer(wh.source("customer_profiles"), wh.source("customer_jobs"),
+                              wh.source("customer_cards"), wh.as_of)
+    elif entity == "product":
+        rows = D.dim_product(wh.source("product_catalog"), wh.as_of)
+    elif entity == "merchant":
+        rows = D.dim_merchant(wh.source("order_assignments"), wh.source("merchant_master"), wh.as_of,
+                              broadcast_bytes(wh))
+    elif entity == "staff":
+        rows = D.dim_staff(wh.source("staff_master"), wh.as_of)
+    else:
+        rows = D.dim_campaign(wh.source("campaign_transactions"), wh.source("campaign_master"), wh.as_of,
+                              broadcast_bytes(wh))
+    return D.with_surrogate_key(rows, f"{entity}_key", f"{entity}_id")
+
+
 def dim_customer(wh: Warehouse) -> DataFrame:
-    return wh.stored("dim_customer", lambda: D.with_surrogate_key(
-        D.dim_customer(wh.source("customer_profiles"), wh.source("customer_jobs"),
-                       wh.source("customer_cards"), wh.as_of), "customer_key", "customer_id"))
+    return wh.stored("dim_customer", lambda: dimension_from_staging(wh, "customer"))
 
 
 def dim_product(wh: Warehouse) -> DataFrame:
-    return wh.stored("dim_product", lambda: D.with_surrogate_key(
-        D.dim_product(wh.source("product_catalog"), wh.as_of), "product_key", "product_id"))
+    return wh.stored("dim_product", lambda: dimension_from_staging(wh, "product"))
 
 
 def dim_merchant(wh: Warehouse) -> DataFrame:
-    return wh.stored("dim_merchant", lambda: D.with_surrogate_key(
-        D.dim_merchant(wh.source("order_assignments"), wh.source("merchant_master"), wh.as_of,
-                       broadcast_bytes(wh)), "merchant_key", "merchant_id"))
+    return wh.stored("dim_merchant", lambda: dimension_from_staging(wh, "merchant"))
 
 
 def dim_staff(wh: Warehouse) -> DataFrame:
-    return wh.stored("dim_staff", lambda: D.with_surrogate_key(
-        D.dim_staff(wh.source("staff_master"), wh.as_of), "staff_key", "staff_id"))
+    return wh.stored("dim_staff", lambda: dimension_from_staging(wh, "staff"))
 
 
 def dim_campaign(wh: Warehouse) -> DataFrame:
-    return wh.stored("dim_campaign", lambda: D.with_surrogate_key(
-        D.dim_campaign(wh.source("campaign_transactions"), wh.source("campaign_master"), wh.as_of,
-                       broadcast_bytes(wh)), "campaign_key", "campaign_id"))
+    return wh.stored("dim_campaign", lambda: dimension_from_staging(wh, "campaign"))
 
 
 def entity_dims(wh: Warehouse) -> dict[str, DataFrame]:
@@ -73,46 +84,47 @@ def entity_dims(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 # --------------------------------------------------------------------- facts
-def fact_orders(wh: Warehouse) -> DataFrame:
-    """The stored order fact; fails if an order id would repeat.
+def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Order fact rows for the orders in ``source``'s tables, stored as ``name``; fails if an order id would repeat.
 
     The header rollup yields one row per dated order and every joined side is
     unique per key, so the written row count must equal the number of dated
-    orders; both are observed while the fact is written, without another scan.
+    orders; both are observed while the rows are written, without another scan.
     Orders with more than one source row per input are counted in
-    ``wh.reports["fact_orders"]``.
+    ``wh.reports[name]``.
     """
-    def build(dims) -> DataFrame:
-        orders_seen = Observation("dated_orders")
-        written = Observation("fact_orders")
-        fact = FX.fact_orders(wh.source("order_headers"), wh.source("order_lines"),
-                              wh.source("order_assignments"), wh.source("delivery_delays"),
-                              wh.source("campaign_transactions"), dims, wh.as_of, broadcast_bytes(wh),
-                              header_observation=orders_seen)
-        fact = fact.observe(
-            written,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("header_rows") > 1).alias("orders_with_repeated_headers"),
-            F.count_if(F.col("assignment_rows") > 1).alias("orders_with_repeated_assignments"),
-            F.count_if(F.col("delay_rows") > 1).alias("orders_with_repeated_delays"),
-            F.count_if(F.col("campaign_rows") > 1).alias("orders_with_repeated_campaign_rows"),
-        )
-
-        def check() -> None:
-            report = dict(written.get) | {"dated_orders": orders_seen.get["orders"]}
-            wh.reports["fact_orders"] = report
-            if report["rows"] > report["dated_orders"]:
-                raise DuplicateOrderError(f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
-
-        return wh.store("fact_orders", fact, check=check)
+    orders_seen = Observation("dated_orders")
+    written = Observation("fact_orders")
+    fact = FX.fact_orders(source("order_headers"), source("order_lines"), source("order_assignments"),
+                          source("delivery_delays"), source("campaign_transactions"), dims, wh.as_of,
+                          broadcast_bytes(wh), header_observation=orders_seen)
+    fact = fact.observe(
+        written,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("header_rows") > 1).alias("orders_with_repeated_headers"),
+        F.count_if(F.col("assignment_rows") > 1).alias("orders_with_repeated_assignments"),
+        F.count_if(F.col("delay_rows") > 1).alias("orders_with_repeated_delays"),
+        F.count_if(F.col("campaign_rows") > 1).alias("orders_with_repeated_campaign_rows"),
+    )
+
+    def check() -> None:
+        report = dict(written.get) | {"dated_orders": orders_seen.get["orders"]}
+        wh.reports[name] = report
+        if report["rows"] > report["dated_orders"]:
+            raise DuplicateOrderError(f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
+
+    return wh.store(name, fact, check=check)
 
+
+def fact_orders(wh: Warehouse) -> DataFrame:
+    """The stored order fact, one row per dated order."""
     if wh.is_stored("fact_orders"):
         return wh._stored["fact_orders"]
     dims = entity_dims(wh)  # built concurrently, before taking the table's lock
     with wh.name_lock("fact_orders"):
         if wh.is_stored("fact_orders"):
             return wh._stored["fact_orders"]
-        return build(dims)
+        return store_orders(wh, "fact_orders", wh.source, dims)
 
 
 def load_facts(wh: Warehouse) -> dict[str, DataFrame]:

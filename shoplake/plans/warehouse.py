@@ -21,19 +21,17 @@ import threading
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shoplake.functions.cleanse import CALENDAR_END, CALENDAR_START
 from shoplake.session import shared_work_dir
 
 DEFAULT_AS_OF = "2023-10-01 00:00:00"
+RUN_RECORD = "published_run"
 
+ORDER_TABLES = ("order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
 STAGING_TABLES = (
-    "order_headers",
-    "order_lines",
-    "order_assignments",
-    "delivery_delays",
-    "campaign_transactions",
+    *ORDER_TABLES,
     "campaign_master",
     "product_catalog",
     "merchant_master",
@@ -71,6 +69,7 @@ class Warehouse:
         self.calendar = calendar
         self._staging_reader = staging_reader
         self._stored: dict[str, DataFrame] = {}
+        self._written: dict[str, int] = {}
         self._name_locks: dict[str, threading.RLock] = {}
         self.campaign_costs: DataFrame | None = None
         self._lock = threading.RLock()
@@ -135,7 +134,8 @@ class Warehouse:
         and a table can be rebuilt from itself. ``check`` runs after the
         write; if it raises, the new version is removed again.
         """
-        target = f"{self.root}/{name}/v{max(self.versions(name), default=0) + 1}"
+        version = max(self.versions(name), default=0) + 1
+        target = f"{self.root}/{name}/v{version}"
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         writer.parquet(target)
         if check is not None:
@@ -148,8 +148,31 @@ class Warehouse:
         stored = self.spark.read.parquet(target)
         with self._lock:
             self._stored[name] = stored
+            self._written[name] = version
         return stored
 
+    def last_run(self) -> dict[str, Row]:
+        """Per name, what the newest published run recorded: a table's ``version``, or how far a source was loaded."""
+        record = self.previous(RUN_RECORD)
+        return {r["name"]: r for r in record.collect()} if record is not None else {}
+
+    def published(self, name: str) -> DataFrame | None:
+        """Table ``name`` as of the newest published run; tables of unfinished runs are not seen."""
+        entry = self.last_run().get(name)
+        return self.spark.read.parquet(f"{self.root}/{name}/v{entry['version']}") if entry else None
+
+    def publish(self, loaded_through: dict[str, dt.datetime | None]) -> None:
+        """Make all tables that this run wrote current in one step, by writing one record of their versions.
+
+        ``loaded_through`` notes the newest load time read from each source.
+        """
+        entries = {name: (r["version"], r["loaded_through"]) for name, r in self.last_run().items()}
+        entries |= {name: (version, None) for name, version in self._written.items() if name != RUN_RECORD}
+        entries |= {source: (None, mark) for source, mark in loaded_through.items()}
+        self.store(RUN_RECORD, self.spark.createDataFrame(
+            [(name, *entry) for name, entry in entries.items()],
+            "name string, version int, loaded_through timestamp_ntz").coalesce(1))
+
     def begin_load(self) -> None:
         """Start a new load: every layer is built again from the staging tables when next asked for."""
         with self._lock:

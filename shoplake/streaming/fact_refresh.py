@@ -23,7 +23,6 @@ from shoplake.plans import facts as FX
 from shoplake.plans import dimensions as D
 from shoplake.streaming.ingest import MAX_FILE_AGE
 
-ORDER_TABLES = ("order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
 BATCH_COL = "refresh_batch"
 
 
