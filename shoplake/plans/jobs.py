@@ -192,6 +192,10 @@ def monthly_roas(wh: Warehouse) -> DataFrame:
     return B.monthly_roas(wh)
 
 
+def channel_roas(wh: Warehouse) -> DataFrame:
+    return R.channel_roas(B.monthly_roas(wh), wh.source("campaign_costs"))
+
+
 def roas_trends(wh: Warehouse) -> DataFrame:
     return B.roas_trends(wh)
 

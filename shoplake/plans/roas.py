@@ -223,6 +223,25 @@ def monthly_roas(fact: DataFrame, campaign_fact: DataFrame, costed: DataFrame, m
     )
 
 
+def channel_roas(monthly: DataFrame, entries: DataFrame) -> DataFrame:
+    """Spend, revenue and their ratio per marketing channel, from dated cost entries.
+
+    A campaign's monthly revenue is divided among the channels it spent on in
+    that month, in proportion to their spend; months whose refunds outweigh
+    the spend of a channel count as no spend there.
+    """
+    spend = (entries.where("cost_date is not null")
+             .groupBy(F.trunc("cost_date", "month").alias("month_year"), "campaign_name", F.col("cost_category").alias("channel"))
+             .agg(F.sum("cost_amount").alias("spend")).where("spend > 0"))
+    share = F.col("spend").cast("double") / F.sum("spend").over(Window.partitionBy("month_year", "campaign_name")).cast("double")
+    shares = spend.withColumn("share", share).join(
+        monthly.select("month_year", "campaign_name", "monthly_revenue"), ["month_year", "campaign_name"], "left")
+    revenue = F.coalesce(F.col("monthly_revenue").cast("double") * F.col("share"), F.lit(0.0))
+    return shares.groupBy("channel").agg(
+        F.sum("spend").cast("decimal(24,2)").alias("total_spend"), F.sum(revenue).alias("attributed_revenue")).withColumn(
+            "roas", F.col("attributed_revenue") / F.col("total_spend").cast("double"))
+
+
 def roas_trends(monthly: DataFrame) -> DataFrame:
     """Per campaign in month order: three-row mean, change and percent change, level."""
     w = Window.partitionBy("campaign_name").orderBy("month_year")

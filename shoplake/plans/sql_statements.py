@@ -74,6 +74,10 @@ DEPENDS_ON: dict[str, list[str]] = {
     "campaign_flow_audit": ["fact_orders", "fact_campaign_performance"],
     "reconcile_layers": ["daily_sales", "fact_campaign_performance"],
     "top_repeated_keys": [],
+    "products_bought_together": [],
+    "quarantine_order_lines": ["dim_product"],
+    "campaign_discount_cost": ["fact_orders"],
+    "segment_sales_at_order_time": ["fact_orders"],
 }
 
 

@@ -10,16 +10,12 @@ from pathlib import Path
 
 import duckdb
 
-from shoplake.plans.warehouse import STAGING_TABLES
-
 
 def duck_connection(staging_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in STAGING_TABLES:
-        path = Path(staging_dir) / f"{table}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(staging_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
