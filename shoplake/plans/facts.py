@@ -335,20 +335,17 @@ ON_TIME_HOURS = 48
 
 
 def fact_operations(operations: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per order: date key, delivery status, carrier, warehouse, processing hours, on-time flag.
+    """Per dated order its newest exported delivery state; nulls for orders the exports never saw.
 
-    ``operations`` has order_id, delivery_status, logistics_provider,
-    warehouse and processing_time (hours); an order is on time when it was
-    delivered within 48 hours.
+    ``operations`` has a row per export that saw an order; of several from the
+    same load, the one with the longest processing time (hours) counts. An
+    order is on time when it was delivered within 48 hours.
     """
     h = first_header(headers).select("order_id", "transaction_date")
-    ops = operations.groupBy("order_id").agg(F.min(F.struct(
-        *nulls_last("delivery_status", "logistics_provider", "warehouse", "processing_time"))).alias("o"))
-    ops = ops.select("order_id", F.col("o.delivery_status").alias("delivery_status"),
-                     F.col("o.logistics_provider").alias("logistics_provider"),
-                     F.col("o.warehouse").alias("warehouse"), F.col("o.processing_time").alias("processing_time"))
-    rows = h.join(ops, "order_id", "left")
-    status = F.initcap(F.lower(F.col("delivery_status")))
+    state = F.struct("loaded_at", "processing_time", "delivery_status", "logistics_provider", "warehouse")
+    newest = operations.groupBy("order_id").agg(F.max(state).alias("o")).select("order_id", "o.*")
+    rows = h.join(newest, "order_id", "left")
+    status = F.initcap(F.translate(F.trim("delivery_status"), "_", " "))
     return rows.select(
         "order_id", date_key("transaction_date").alias("order_date_key"), status.alias("delivery_status"),
         "logistics_provider", "warehouse", F.col("processing_time").cast("int").alias("processing_time_hours"),

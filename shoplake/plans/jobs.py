@@ -431,14 +431,8 @@ def fact_order_lines(spark, staging_dir) -> DataFrame:
 
 
 def fact_operations(spark, staging_dir) -> DataFrame:
-    """Operations fact; its delivery input is derived from the delay exports with Spark."""
-    from shoplake.plans import cleansing as C
     wh = open_warehouse(spark, staging_dir)
-    deliveries = C.classify_deliveries(wh.source("order_headers"), wh.source("delivery_delays"))
-    operations = deliveries.select("order_id", "delivery_status", "logistics_provider",
-                                   F.lit(None).cast("string").alias("warehouse"),
-                                   F.col("processing_time_hours").alias("processing_time"))
-    return FX.fact_operations(operations, wh.source("order_headers"))
+    return FX.fact_operations(wh.source("operations"), wh.source("order_headers"))
 
 
 # ------------------------------------------------------------- approximate

@@ -214,22 +214,19 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     grouping them, which Spark combines on the map side.
     """
     cols = df.columns
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    totals = df.agg(F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"), F.col(c).isNull().alias("z"))
-        for c in cols])).alias("p")).select("p.*")
-    distinct = pairs.groupBy("column_name", "v", "z").agg(F.lit(1).alias("one")).groupBy("column_name").agg(
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])).alias("p")).select("p.*")
+    per_value = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
         F.count(F.lit(1)).alias("distinct_values"))
     dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
-    null_counts = totals.unpivot(["rows"], [f"n{i}" for i in range(len(cols))], "slot", "nulls")
-    names = df.sparkSession.createDataFrame([(f"n{i}", c, types[c]) for i, c in enumerate(cols)],
-                                            "slot string, column_name string, data_type string")
-    per_col = null_counts.join(F.broadcast(names), "slot").join(distinct, "column_name", "left")
+    names = df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in df.schema.fields],
+                                            "column_name string, data_type string")
+    per_col = names.join(counts, "column_name", "left").fillna(0, ["rows", "nulls", "distinct_values"])
     out = per_col.crossJoin(F.broadcast(dup))
-    dv = F.coalesce(F.col("distinct_values"), F.lit(0))
+    dv = F.col("distinct_values")
     return out.select(
         F.lit(name).alias("table_name"), "column_name", "data_type", F.col("rows").cast("bigint").alias("rows"),
         F.col("nulls").cast("bigint").alias("nulls"), dv.cast("bigint").alias("distinct_values"),
@@ -277,16 +274,20 @@ def dimension_load_summary(dims: dict[str, DataFrame], dim_date: DataFrame) -> D
 
 
 def fact_load_summary(fact: DataFrame) -> DataFrame:
+    """Size, reach and freshness of the order fact.
+
+    Each distinct count scans its own column; one aggregate with all of them
+    would multiply every row by their number before the shuffle.
+    """
     s = fact.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.countDistinct("order_id").alias("distinct_orders"),
-        F.countDistinct("order_date_key").alias("distinct_dates"),
-        F.countDistinct("customer_id").alias("distinct_customers"),
-        F.countDistinct("merchant_id").alias("distinct_merchants"),
         F.count_if(F.col("on_time_delivery")).alias("on_time_orders"),
         F.min("updated_at").alias("oldest_update"),
         F.max("updated_at").alias("newest_update"),
     )
+    for column, name in {"order_id": "distinct_orders", "order_date_key": "distinct_dates",
+                         "customer_id": "distinct_customers", "merchant_id": "distinct_merchants"}.items():
+        s = s.crossJoin(fact.agg(F.countDistinct(column).alias(name)))
     return s.select("total_rows", "distinct_orders", "distinct_dates", "distinct_customers", "distinct_merchants",
                     "on_time_orders", round_percent("on_time_orders", "total_rows").alias("on_time_pct"),
                     "oldest_update", "newest_update")

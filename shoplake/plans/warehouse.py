@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.functions.cleanse import CALENDAR_END, CALENDAR_START
 from shoplake.session import shared_work_dir
@@ -136,8 +137,11 @@ class Warehouse:
         """
         version = max(self.versions(name), default=0) + 1
         target = f"{self.root}/{name}/v{version}"
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(target)
+        if partition_by:
+            # few files per partition, and no task larger than AQE's advisory size
+            df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(target)
+        else:
+            df.write.parquet(target)
         if check is not None:
             try:
                 check()
