@@ -7,30 +7,28 @@ offsets; only one count per partition reaches the driver.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def number_rows(df: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... over all rows, dense and distinct.
+    """Add ``name`` = start, start+1, ... over all rows, dense and distinct, in no particular order.
 
-    Apply it to a file scan (optionally filtered or projected): its partitions
-    and their row order are the same on every run, so a recomputed partition
-    gets the same numbers.
+    The rows are stored once with their place in their partition, so a
+    recomputed task cannot move them; nothing is sorted or shuffled.
     """
-    tagged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    tagged = materialize(df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}), "numbered")
     counts = dict(tagged.groupBy("_pid").count().collect())
-    offsets, running = [], 0
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    if not offsets:
-        offsets = [0]
+    offsets = list(accumulate((counts.get(pid, 0) for pid in range(max(counts, default=0))), initial=start))
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
     row_in_part = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    return tagged.withColumn(name, offset + row_in_part + F.lit(start)).drop("_pid", "_mid")
+    return tagged.withColumn(name, offset + row_in_part).drop("_pid", "_mid")
 
 
 def assign_surrogate_keys(new: DataFrame, existing: DataFrame, id_col: str, key_col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoplake.operators.ranking import global_rank
+from shoplake.operators.keys import number_rows
 from shoplake.plans import dimensions as D
 from shoplake.plans import facts as FX
 from shoplake.plans.warehouse import Warehouse
@@ -136,15 +136,9 @@ def load_facts(wh: Warehouse) -> dict[str, DataFrame]:
         return {"fact_orders": orders.result(), "fact_campaign_performance": campaigns.result()}
 
 
-TRANSACTION_ORDER = ["unnamed_0", "loaded_at", "order_id", "campaign_id", "transaction_date",
-                     "estimated_arrival", "availed"]
-
-
 def numbered_transactions(wh: Warehouse) -> DataFrame:
-    """Transactions naming an order, numbered 1..n by all their columns (ties are exact repeats)."""
-    named = wh.source("campaign_transactions").where(F.col("order_id").isNotNull())
-    order = [F.col(c).asc_nulls_last() for c in TRANSACTION_ORDER]
-    return global_rank(named, order, "campaign_perf_key")
+    """Transactions naming an order, numbered 1..n; which row gets which number is free."""
+    return number_rows(wh.source("campaign_transactions").where(F.col("order_id").isNotNull()), "campaign_perf_key")
 
 
 def fact_campaign_performance(wh: Warehouse) -> DataFrame:

@@ -1,7 +1,5 @@
--- Campaign fact: one row per transaction naming an order, repeats kept, numbered by all columns.
-SELECT row_number() OVER (ORDER BY t.unnamed_0 NULLS LAST, t.loaded_at NULLS LAST, t.order_id NULLS LAST,
-           t.campaign_id NULLS LAST, t.transaction_date NULLS LAST, t.estimated_arrival NULLS LAST,
-           t.availed NULLS LAST) AS campaign_perf_key,
+-- Campaign fact: one row per transaction naming an order, repeats kept; the numbering is free.
+SELECT row_number() OVER () AS campaign_perf_key,
        t.order_id, dc.campaign_id,
        CASE WHEN t.transaction_date BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
             THEN CAST(strftime(t.transaction_date, '%Y%m%d') AS INTEGER) END AS transaction_date_key,

@@ -14,7 +14,7 @@ LAYERS = [
     ("dim_merchant", ()),
     ("dim_staff", ()),
     ("dim_campaign", ()),
-    ("fact_campaign_performance", ("campaign_key",)),
+    ("fact_campaign_performance", ("campaign_key", "campaign_perf_key")),
 ]
 
 
