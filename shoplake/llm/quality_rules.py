@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs carry a guarantee on false rejections.
 
 Each text is measured once. A fixed base rule rejects very short and highly
-repetitive texts. The other rules compare a measure with a cutoff that is
-learned per stratum (language): documents labelled good are the holdout, and
-a cutoff is accepted only if an exact binomial test shows that it rejects
-less than the allowed share of good documents. The cutoffs of one rule are
-tested in order from the mildest, stopping at the first failure, which needs
-no correction; the error level is divided among all rules and strata.
+repetitive texts. The other rules compare measures with cutoffs that tighten
+together, step by step in one fixed order. How far they tighten is learned per
+stratum (language): documents labelled good that pass the base rule are the
+holdout, and a step is accepted only if an exact binomial test shows that all
+rules together reject less than the allowed share of them. Steps are tested
+from the mildest, stopping at the first failure, which needs no correction;
+the error level is divided among the strata alone. A stratum needs
+ln(error level / strata) / ln(1 - share) good documents for its first step:
+149 if it is the only one, 217 if there are four.
 """
 
 from __future__ import annotations
@@ -28,21 +31,25 @@ SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\x0b\x0c\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_adjacent")
 FIELDS = ", ".join(f"{m} long" for m in MEASURES)
-STEPS = 100  # cutoffs to test for each rule
+STEPS = 100  # the mildest cutoffs
+STRICTEST = MAX_REPEAT_PERCENT  # the last step: repeats that the base rule allows are no fault elsewhere either
 
 FALSE_REJECTIONS = 0.02  # most good documents that may be lost, per stratum
 ERROR_LEVEL = 0.05  # chance that any stratum loses more
 
 
-def rules() -> dict[str, tuple[Column, float]]:
-    """Rule name -> (measure, higher is worse; the mildest cutoff)."""
+def severity() -> Column:
+    """The mildest step whose cutoffs reject a text, from ``STEPS`` (the worst texts) down to 0 (no step does).
+
+    Shares of repeats are held to step / STEPS. Symbols per word are held to
+    2 (step / STEPS)^2, which tightens sooner: good lists and verse repeat
+    lines, but hardly any good text is full of symbols.
+    """
     words = F.greatest(F.col("n_words"), F.lit(1))
-    return {
-        "symbols_per_word": (F.col("n_symbols") / words, 2.0),
-        "repeated_word_share": (F.col("n_repeat_words") / words, 1.0),
-        "repeated_line_share": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 1.0),
-        "adjacent_repeat_share": (F.col("n_adjacent") / words, 1.0),
-    }
+    lines = F.greatest(F.col("n_lines"), F.lit(1))
+    worst = F.greatest(F.sqrt(F.col("n_symbols") / words / 2), F.col("n_repeat_words") / words,
+                       F.col("n_dup_lines") / lines, F.col("n_adjacent") / words)
+    return F.least(F.floor(worst * STEPS), F.lit(STEPS)).cast("int")
 
 
 def repeated_words(ids: np.ndarray, window: int = WINDOW) -> int:
@@ -101,40 +108,30 @@ def chance_of_at_most(k: int, n: int, rate: float) -> float:
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
                   false_rejections: float = FALSE_REJECTIONS, error_level: float = ERROR_LEVEL) -> DataFrame:
-    """One row per stratum with a cutoff for each rule, null where no cutoff can be guaranteed.
+    """One row per stratum with the strictest ``step`` that can be guaranteed, null where none can.
 
     ``labels`` holds ``key`` and ``quality`` (1 good). Rows without a label
     are not used; a document labelled twice counts as good if any label says
-    so. Only good documents per stratum, rule and cutoff step are counted, so
-    what reaches this process does not grow with the documents.
+    so. Only good documents per stratum and step are counted, so what reaches
+    this process does not grow with the documents.
     """
     good = labels.where(F.col("quality") == 1).select(F.col(key).alias("__key")).distinct()
-    named = rules()
-    levels = F.array(*[F.floor(value / (top / STEPS)).cast("int") for value, top in named.values()])
     passed = (measured.where(~base_failed()).join(good, F.col(key) == F.col("__key"), "left_semi")
-              .select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                      F.posexplode(levels).alias("rule", "level"))
-              .groupBy("stratum", "rule", F.least("level", F.lit(STEPS)).alias("level")).count())
+              .groupBy(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), severity().alias("step")).count())
     counts: dict[str, np.ndarray] = {}
     for row in passed.collect():
-        counts.setdefault(row["stratum"], np.zeros((len(named), STEPS + 1), np.int64))[row["rule"], row["level"]] += row["count"]
+        counts.setdefault(row["stratum"], np.zeros(STEPS + 1, np.int64))[row["step"]] += row["count"]
 
-    share = false_rejections / len(named)
-    level = error_level / max(1, len(named) * len(counts))
     found = []
-    for name, by_rule in counts.items():
-        cutoffs = []
-        for (_, top), steps in zip(named.values(), by_rule, strict=True):
-            lost = np.cumsum(steps[::-1])[::-1]  # good documents at or above each step
-            best = None
-            for step in range(STEPS, 0, -1):
-                if chance_of_at_most(int(lost[step]), int(lost[0]), share) > level:
-                    break
-                best = step * (top / STEPS)
-            cutoffs.append(best)
-        found.append((name, *cutoffs))
-    schema = "stratum string, " + ", ".join(f"max_{rule} double" for rule in named)
-    return measured.sparkSession.createDataFrame(found, schema)
+    for name, steps in counts.items():
+        lost = np.cumsum(steps[::-1])[::-1]  # good documents that each step rejects
+        best = None
+        for step in range(STEPS, STRICTEST - 1, -1):
+            if chance_of_at_most(int(lost[step]), int(lost[0]), false_rejections) > error_level / len(counts):
+                break
+            best = step
+        found.append((name, best))
+    return measured.sparkSession.createDataFrame(found, "stratum string, step int")
 
 
 def base_failed() -> Column:
@@ -148,9 +145,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     The cutoffs, a row per stratum out of :func:`learn_cutoffs`, are
     broadcast: joining on the stratum would send a whole language to one task.
     """
-    over = F.lit(False)
-    for name, (value, _) in rules().items():
-        over = over | F.coalesce(value >= F.col(f"__cut.max_{name}"), F.lit(False))
+    over = F.coalesce(severity() >= F.col("__cut.step"), F.lit(False))
     rows = measured.alias("__row").join(
         F.broadcast(cutoffs.alias("__cut")), F.coalesce(F.col(f"__row.{stratum}").cast("string"), F.lit("")) == F.col("__cut.stratum"), "left")
     return rows.select("__row.*", base_failed().alias("base_failed"), (~base_failed() & ~over).alias("kept"))

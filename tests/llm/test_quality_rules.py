@@ -3,6 +3,7 @@ from collections import Counter
 from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import quality_rules as Q
 
@@ -49,6 +50,24 @@ def test_cutoffs_reject_noise_and_keep_good(spark):
     assert judged.where("not kept and doc_id < 1000000").count() <= 0.02 * 3000
 
 
+def test_a_few_hundred_good_documents_per_language_suffice(spark):
+    rows, labels = made_up(spark, 217, 30)
+    langs = spark.createDataFrame([("en",), ("de",), ("fr",), ("es",)], "lang string")
+    rows = rows.drop("lang").crossJoin(langs).select(*rows.columns)
+    judged = Q.judge(rows, Q.learn_cutoffs(rows, labels))
+    assert judged.where("kept and doc_id >= 1000000").count() == 0
+    assert judged.where("not kept and doc_id < 1000000").count() <= 0.02 * 4 * 217
+
+
+def test_all_rules_together_keep_the_limit(spark):
+    # made-up good documents: 1.2 % repeat lines and another 1.2 % repeat words, each below the limit, both above it
+    kinds = [(60, 0)] * 60 + [(0, 60)] * 60 + [(0, 0)] * 4880
+    rows = spark.createDataFrame([(i, "en", 100, 500, 0, lines, 0, 100, words) for i, (lines, words) in enumerate(kinds)],
+                                 f"doc_id long, lang string, {Q.FIELDS}")
+    labels = rows.select("doc_id", F.lit(1).alias("quality"))
+    assert Q.judge(rows, Q.learn_cutoffs(rows, labels)).where("not kept").count() <= 0.02 * 5000
+
+
 def test_too_few_labels_give_no_cutoff(spark):
     rows, labels = made_up(spark, 50, 20)
     assert Q.judge(rows, Q.learn_cutoffs(rows, labels)).where("not kept").count() == 0
