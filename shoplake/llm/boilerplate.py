@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.session import materialize
 
-MIN_SITES = 10
+MIN_SITES = 6  # low enough for repeats whose copies lie mostly on one large site
 LG_SKETCH = 12  # 4096 registers: a standard error of 1.6 %
 BAND = 0.08  # estimates this close to the threshold, five standard errors, are counted exactly
 BLANK = " \t\r\f\v"
@@ -69,6 +69,6 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, key: str =
 
 
 def documents_without_boilerplate(spark, folder: str) -> DataFrame:
-    """Per document: its text without lines that ten or more sources share, and how many lines went."""
+    """Per document: its text without lines that six or more sources share, and how many lines went."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return remove_shared_lines(docs, removed="removed_lines")

@@ -39,6 +39,15 @@ def test_threshold_is_exact_and_one_copy_stays(spark):
     assert got[0] == "on all\n own 0" and got[7] == " own 7\non fewer"
 
 
+def test_a_large_site_does_not_hide_repeats(spark):
+    # made up: 20 copies of a passage, most of them on one site; a saying that three sites share by chance
+    rows = [(i, f"site{i if i < 7 else 0}", f"own {i}\nthe passage" + ("\na saying" if i < 3 else "")) for i in range(20)]
+    got = {r["doc_id"]: r["text"] for r in B.remove_shared_lines(
+        spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got[0] == "own 0\nthe passage\na saying"
+    assert got[2] == "own 2\na saying" and got[19] == "own 19"
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = B.remove_shared_lines(odd_docs, min_sites=1)
     assert got.columns == odd_docs.columns and got.count() == odd_docs.count()
