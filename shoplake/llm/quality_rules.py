@@ -34,7 +34,7 @@ FIELDS = ", ".join(f"{m} long" for m in MEASURES)
 STEPS = 100  # the mildest cutoffs
 STRICTEST = MAX_REPEAT_PERCENT  # the last step: repeats that the base rule allows are no fault elsewhere either
 
-FALSE_REJECTIONS = 0.02  # most good documents that may be lost, per stratum
+FALSE_REJECTIONS = 0.02  # most good documents that pass the base rule and may be lost, per stratum
 ERROR_LEVEL = 0.05  # chance that any stratum loses more
 
 
