@@ -36,8 +36,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A web address is personal when it names a user, before the host or in the path.
 WEB = re.compile(r"://(?:[^\s/@]+@[^\s/?#\"'<>]+|[^\s/?#@\"'<>]+/(?:~|@|users?/|profile/)[^\s/?#\"'<>]+)")
 SCHEME = frozenset(string.ascii_letters + string.digits + "+.-")
-ACCOUNT = re.compile(r"(?:[ _-]?(?:id|no|number|name|key))?\.?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?([A-Za-z0-9_-]{6,64})(?![A-Za-z0-9_-])",
-                     re.IGNORECASE)
+ACCOUNT = re.compile(r"(?:[ _-]?(?:id|no|number|name|key))?\.?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?([A-Za-z0-9_-]{6,})", re.IGNORECASE)
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

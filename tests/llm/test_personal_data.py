@@ -50,6 +50,11 @@ def test_known_forms():
     assert base(text) == plain(text)
 
 
+def test_long_tokens_are_found_whole():
+    token = "a1B2_" * 20  # made up for the test
+    assert P.find_spans(f"token={token}.", P.anchors()) == [("account", 6, 106)]
+
+
 def test_plain_prose_is_clean():
     assert P.find_spans("The user took 12 steps + 3.5 more: see https://example.com/news.", P.anchors()) == []
 
