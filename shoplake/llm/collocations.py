@@ -1,7 +1,7 @@
 """Phrases whose words keep company more often than chance, mined through prefix-free parsing.
 
 Texts are cut into chunks where the content says so: a chunk starts at each
-four-word window whose hash is a multiple of 8 and runs to the end of the next
+four-word window whose hash is a multiple of 16 and runs to the end of the next
 such window. Repeated passages are cut alike wherever they stand, so they
 become repeated chunks, and phrases are counted once per distinct chunk, times
 its frequency. Neighbouring chunks overlap by one window; a phrase belongs to
@@ -16,11 +16,14 @@ bitmap lets some rare phrases through, which their exact counts then remove.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +36,18 @@ TOP = 2000
 NO_LANG = "und"
 
 WINDOW = LONGEST - 1  # words
-EVERY = 8  # one window in so many starts a chunk
+EVERY = 16  # one window in so many starts a chunk
 BITMAP_BITS = 27  # 16 MB
-HELD = 1 << 17  # distinct chunks or phrases counted in a task before they are passed on
+TEXTS = 256  # texts parsed together
+HELD = 1 << 17  # distinct chunks counted in a task before they are passed on
 
-#: Punctuation and line ends that no phrase crosses.
-BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+#: No phrase crosses punctuation or line ends; they become a byte that UTF-8 never uses.
+BREAK = b"\xff"
+BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: list[bytes] | list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -55,11 +60,23 @@ def phrase_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
-def chunks_of(piece: list[bytes], hashes: np.ndarray) -> list[tuple[bytes, int]]:
-    """The chunks of a piece of text, each with the number of its words that start phrases of its own."""
-    starts = [0, *(np.flatnonzero(phrase_hashes(hashes[1:], WINDOW) % np.uint64(EVERY) == 0) + 1).tolist()]
-    inner = [(b" ".join(piece[a : b + WINDOW]), b - a) for a, b in zip(starts, starts[1:], strict=False)]
-    return [*inner, (b" ".join(piece[starts[-1] :]), len(piece) - starts[-1])]
+def chunks_of(texts: list[str]) -> Iterator[tuple[bytes, int]]:
+    """The chunks of some texts, each with the number of its words that start phrases of its own."""
+    data = BREAK.join([text.encode().lower().translate(BREAKS) for text in texts])
+    words = [BREAK, *data.replace(BREAK, b" " + BREAK + b" ").split(), BREAK]
+    hashes = word_hashes(words)
+    breaks = hashes == np.uint64(xxhash.xxh3_64_intdigest(BREAK))
+    cut = np.zeros(len(words), bool)  # where a window starts the next chunk inside a piece of text
+    crossing = np.convolve(breaks, np.ones(WINDOW, bool))[WINDOW - 1 : len(words)]
+    cut[: len(crossing)] = ~crossing & (phrase_hashes(hashes, WINDOW) % np.uint64(EVERY) == 0)
+    first = np.append(False, breaks[:-1] & ~breaks[1:])
+    edges = np.flatnonzero(cut | first | breaks)
+    inner = cut & ~first
+    starts = ~breaks[edges[:-1]]
+    begin, end = edges[:-1][starts], edges[1:][starts]
+    last = end + WINDOW * inner[end]  # up to the end of the next chunk's first window
+    for a, b, c in zip(begin.tolist(), end.tolist(), last.tolist(), strict=True):
+        yield b" ".join(words[a:c]), b - a
 
 
 def parse(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -68,20 +85,18 @@ def parse(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
         counts: Counter = Counter()
 
         def dictionary():
-            langs, chunks, own = zip(*counts, strict=True)
+            langs, chunks, own = zip(*[(name, *chunk) for name, chunk in counts], strict=True)
             return pa.RecordBatch.from_arrays(
                 [pa.array(langs), pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(own, pa.int32()),
                  pa.array(counts.values(), pa.int64())], names=["lang", "chunk", "own", "times"])
 
         for batch in batches:
-            for name, whole in zip(*batch.columns, strict=True):
-                name = name.as_py()
-                pieces = [words for piece in whole.as_py().encode().lower().translate(BREAKS).split(b"\n") if (words := piece.split())]
-                hashes = word_hashes([word for piece in pieces for word in piece])
-                at = 0
-                for piece in pieces:
-                    counts.update((name, *chunk) for chunk in chunks_of(piece, hashes[at : at + len(piece)]))
-                    at += len(piece)
+            for at in range(0, batch.num_rows, TEXTS):
+                by_lang = defaultdict(list)
+                for name, whole in zip(*(column.to_pylist() for column in batch.slice(at, TEXTS).columns), strict=True):
+                    by_lang[name].append(whole)
+                for name, texts in by_lang.items():
+                    counts.update(zip(repeat(name), chunks_of(texts)))
                 if len(counts) > HELD:
                     yield dictionary()
                     counts.clear()
@@ -94,18 +109,15 @@ def parse(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame:
             .groupBy("lang", "chunk", "own").agg(F.sum("times").alias("times")))
 
 
-def seeded(lang: str) -> np.uint64:
-    return np.uint64(xxhash.xxh3_64_intdigest(lang))
-
-
 def mark(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of ``phrases`` (lang, phrase); what reaches this process never exceeds the bitmap's size."""
+    """A bitmap of ``phrases`` (lang, phrase), all with as many words; what reaches this process never exceeds the bitmap's size."""
     def run(batches):
         for batch in batches:
-            places = np.zeros(batch.num_rows, np.uint64)
-            for i, (name, phrase) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-                words = phrase.encode().split(b" ")
-                places[i] = phrase_hashes(word_hashes(words), len(words))[0] ^ seeded(name)
+            if not batch.num_rows:
+                continue
+            words = [phrase.split(" ") for phrase in batch.column(1).to_pylist()]
+            hashes = word_hashes([word for phrase in words for word in phrase])
+            places = phrase_hashes(hashes, len(words[0]))[:: len(words[0])] ^ word_hashes(batch.column(0).to_pylist())
             places >>= np.uint64(64 - bits)
             yield pa.RecordBatch.from_arrays([pa.array((places >> np.uint64(3)).astype(np.int32)),
                                               pa.array((1 << (places & np.uint64(7))).astype(np.int32))], names=["at", "bit"])
@@ -116,47 +128,46 @@ def mark(phrases: DataFrame, bits: int) -> np.ndarray:
     return bitmap
 
 
+def phrases_in(batch: pa.RecordBatch, size: int, known: np.ndarray | None, bits: int) -> pa.RecordBatch:
+    """The phrases of ``size`` words in a batch of the dictionary, and how often each occurs.
+
+    With a bitmap of ``known`` phrases one word shorter, phrases are left out
+    if their first or last ``size - 1`` words are not in it.
+    """
+    split = pc.split_pattern(batch["chunk"], " ")
+    lengths, words = split.value_lengths().to_numpy(zero_copy_only=False), split.flatten().dictionary_encode()
+    langs = batch["lang"].dictionary_encode()
+    ids, lang_ids = words.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(batch.num_rows), lengths)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    # phrases start before the overlap with the next chunk and end within their own
+    starts = np.flatnonzero((place < batch["own"].to_numpy()[row]) & (place + size <= lengths[row]))
+    if known is not None and len(starts):
+        shorter = phrase_hashes(word_hashes(words.dictionary.to_pylist())[ids], size - 1)
+        seeds = word_hashes(langs.dictionary.to_pylist())[lang_ids[row[starts]]]
+
+        def likely(at: np.ndarray) -> np.ndarray:
+            slots = (shorter[at] ^ seeds) >> np.uint64(64 - bits)
+            return known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+
+        starts = starts[(likely(starts) & likely(starts + 1)).astype(bool)]
+
+    phrase = lang_ids[row[starts]]
+    for k in range(size):  # numbers the distinct phrases of one word more each time
+        _, first, phrase = np.unique(phrase * len(words.dictionary) + ids[starts + k], return_index=True, return_inverse=True)
+    times = np.bincount(phrase, batch["times"].to_numpy()[row[starts]], len(first)).astype(np.int64)
+    at = starts[first]
+    text = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(ids[at + k])) for k in range(size)], " ")
+    return pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(row[at])), text, pa.array(times)], names=["lang", "phrase", "times"])
+
+
 def count_phrases(dictionary: DataFrame, size: int, shorter: DataFrame | None, min_count: int, bits: int) -> DataFrame:
     """Phrases of ``size`` words that occur ``min_count`` times or more, given those one word ``shorter``."""
     known = None if shorter is None else dictionary.sparkSession.sparkContext.broadcast(mark(shorter, bits))
 
-    def likely(words: list[bytes], name: str) -> np.ndarray:
-        """Where in ``words`` a phrase starts whose two shorter ones are both in the bitmap."""
-        places = (phrase_hashes(word_hashes(words), size - 1) ^ seeded(name)) >> np.uint64(64 - bits)
-        there = known.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
-        return np.flatnonzero(there[:-1] & there[1:])
-
     def run(batches):
-        counts: Counter = Counter()
-
-        def table():
-            langs, phrases = zip(*counts, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                               pa.array(counts.values(), pa.int64())], names=["lang", "phrase", "times"])
-
         for batch in batches:
-            langs = batch.column(0).to_pylist()
-            for name in set(langs):
-                rows = [i for i, lang in enumerate(langs) if lang == name]
-                part = batch.take(pa.array(rows))
-                own, times = part.column(2).to_pylist(), part.column(3).to_pylist()
-                words, first, weight = [], [], []
-                for chunk, n, f in zip(part.column(1).to_pylist(), own, times, strict=True):
-                    split = chunk.encode().split(b" ")
-                    last = min(n, len(split) - size + 1)  # phrases start before the overlap and end within the chunk
-                    words += split
-                    first += [True] * last + [False] * (len(split) - max(last, 0))
-                    weight += [f] * len(split)
-                starts = np.flatnonzero(np.array(first, bool))
-                if known is not None:
-                    starts = np.intersect1d(starts, likely(words, name), assume_unique=True)
-                for i in starts.tolist():
-                    counts[name, b" ".join(words[i : i + size])] += weight[i]
-                    if len(counts) > HELD:
-                        yield table()
-                        counts.clear()
-        if counts:
-            yield table()
+            yield phrases_in(batch, size, known and known.value, bits)
 
     counted = (dictionary.mapInArrow(run, "lang string, phrase string, times long").groupBy("lang", "phrase")
                .agg(F.sum("times").alias("f")).where(F.col("f") >= min_count))

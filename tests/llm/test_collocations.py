@@ -37,15 +37,21 @@ def mined(docs, **options):
 
 def test_chunks_cover_every_phrase_once():
     rng = np.random.default_rng(3)
+    texts = ["", " .", "one"]
     for length in (1, 3, 4, 5, 6, 40, 400):
         for vocabulary in (1, 2, 50):
-            words = [b"w%d" % i for i in rng.integers(0, vocabulary, length)]
+            texts.append(" ".join(f"w{i}" + ".;  \n"[rng.integers(0, 40) % 5 if i == 1 else 2] for i in rng.integers(0, vocabulary, length)))
+    found, want, chunks = Counter(), Counter(), 0
+    for chunk, own in C.chunks_of(texts):
+        split = chunk.split(b" ")
+        chunks += own < len(split)
+        for k in range(1, 6):
+            found.update(tuple(split[i:i + k]) for i in range(own) if i + k <= len(split))
+    for text in texts:
+        for words in (piece.encode().split() for piece in re.split("[.;\n]", text)):
             for k in range(1, 6):
-                found = Counter()
-                for chunk, own in C.chunks_of(words, C.word_hashes(words)):
-                    split = chunk.split(b" ")
-                    found.update(tuple(split[i:i + k]) for i in range(own) if i + k <= len(split))
-                assert found == Counter(tuple(words[i:i + k]) for i in range(length - k + 1))
+                want.update(tuple(words[i:i + k]) for i in range(len(words) - k + 1))
+    assert found == want and chunks > 20  # some pieces were cut
 
 
 def test_report_over_tables(spark, sf_dir):
