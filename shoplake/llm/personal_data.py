@@ -25,7 +25,8 @@ KINDS = ("email", "ip", "card", "phone", "url", "account")
 BASE_KINDS = KINDS[:4]
 
 #: Words that announce an account identifier or a credential.
-CUES = ("account", "acct", "iban", "user", "login", "passport", "token", "password", "api_key", "apikey", "secret")
+CUES = ("account", "acct", "iban", "user", "login", "passport", "token", "password", "passwd", "api_key", "apikey", "secret")
+SECRETS = {"token", "password", "passwd", "api_key", "apikey", "secret"}  # may hold any characters
 
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,7 +37,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A web address is personal when it names a user, before the host or in the path.
 WEB = re.compile(r"://(?:[^\s/@]+@[^\s/?#\"'<>]+|[^\s/?#@\"'<>]+/(?:~|@|users?/|profile/)[^\s/?#\"'<>]+)")
 SCHEME = frozenset(string.ascii_letters + string.digits + "+.-")
-ACCOUNT = re.compile(r"(?:[ _-]?(?:id|no|number|name|key))?\.?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?([A-Za-z0-9_-]{6,})", re.IGNORECASE)
+#: From a cue to the value it announces: "account no. ", "user_id: ", "token\": \"". Without a sign in between, only a number or an IBAN counts.
+LEAD = re.compile(r"""(?:[ _-]?(?:id|no|number|name|key))?\.?["']?[ \t]{0,3}(?:(?P<sign>[:=#])[ \t]{0,3}["']?|(?=[0-9]|[A-Z]{2}[0-9]{2}))""", re.IGNORECASE)
+IDENTIFIER = re.compile(r"[A-Za-z0-9_-]{6,}")
+SECRET = re.compile(r"""[^\s"'<>,;]{6,}""")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -49,7 +54,7 @@ def anchors() -> ahocorasick.Automaton:
     for digit in string.digits:
         found.add_word(digit, ("digit", 1))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
+        for form in {cue, cue.capitalize(), cue.upper(), cue.replace("key", "Key"), cue.capitalize().replace("key", "Key")}:
             found.add_word(form, ("cue", len(form)))
     found.make_automaton()
     return found
@@ -60,6 +65,39 @@ def passes_luhn(digits: str) -> bool:
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
 
 
+def begins_word(text: str, at: int) -> bool:
+    """Whether a word begins at ``at``, also one inside a name such as accessToken."""
+    return not at or not text[at - 1].isalnum() or (text[at].isupper() and text[at - 1].islower())
+
+
+def iban_end(text: str, at: int) -> int | None:
+    """Where an IBAN that starts at ``at`` ends: the longest run of letters and digits that passes its check digits."""
+    found = IBAN.match(text, at)
+    end = found.end() if found else at
+    while end - at >= 15:
+        code = text[at:end].replace(" ", "")
+        if len(code) >= 15 and not text[end : end + 1].isalnum() and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+        end -= 1
+    return None
+
+
+def account_value(text: str, at: int, cue: str) -> tuple[int, int, bool] | None:
+    """The value after a cue that ends at ``at``: start, end, and whether it is an identifier or secret."""
+    lead = LEAD.match(text, at)
+    if not lead:
+        return None
+    if end := iban_end(text, lead.end()):
+        return lead.end(), end, True
+    value = (SECRET if cue in SECRETS and lead["sign"] else IDENTIFIER).match(text, lead.end())
+    if not value or not (lead["sign"] or value[0][0].isdigit()):
+        return None
+    end = value.end()
+    while end > value.start() and text[end - 1] in ".)]}":
+        end -= 1  # closes the sentence or bracket around the value
+    return value.start(), end, end - value.start() >= 6 and any(c.isdigit() for c in value[0])
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """All spans as (kind, start, end), end exclusive, by start and then kind; none of a kind overlap."""
     spans = []
@@ -100,10 +138,11 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
             if start < at and (m := WEB.match(text, at)):
                 done["url"] = m.end()
                 spans.append(("url", start, m.end()))
-        elif at >= done["account"] and not (at and text[at - 1].isalnum()) and (m := ACCOUNT.match(text, last + 1)):
-            done["account"] = m.end()
-            if any(c.isdigit() for c in m[1]):
-                spans.append(("account", m.start(1), m.end(1)))
+        elif at >= done["account"] and begins_word(text, at) and (found := account_value(text, last + 1, text[at : last + 1].lower())):
+            start, end, valid = found
+            done["account"] = end
+            if valid:
+                spans.append(("account", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

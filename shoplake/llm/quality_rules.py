@@ -158,7 +158,11 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     them, so that no text is shuffled.
     """
     cutoffs = learn_cutoffs(measure_quality(docs, keep=["doc_id", "lang"]), labels)
-    return judge(measure_quality(docs), cutoffs).where("kept").select(*docs.columns)
+    # set aside under other names, since measures and verdicts take theirs
+    columns = [f"__{i}" for i in range(len(docs.columns))]
+    apart = docs.toDF(*columns).withColumns({name: F.col(columns[docs.columns.index(name)]) for name in ("text", "lang")})
+    kept = judge(measure_quality(apart, keep=[*columns, "lang"]), cutoffs).where("kept")
+    return kept.select(*columns).toDF(*docs.columns)
 
 
 def quality_verdicts(spark, folder: str) -> DataFrame:

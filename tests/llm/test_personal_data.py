@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,6 +56,23 @@ def test_long_tokens_are_found_whole():
     assert P.find_spans(f"token={token}.", P.anchors()) == [("account", 6, 106)]
 
 
+@pytest.mark.parametrize("text, value", [
+    # identifiers and credentials made up for the test; the IBAN is the usual textbook example
+    ("IBAN: DE89 3704 0044 0532 0130 00, thanks", "DE89 3704 0044 0532 0130 00"), ("IBAN DE89370400440532013000.", "DE89370400440532013000"),
+    ('{"token": "abc123def456"}', "abc123def456"), ("apiKey=abc123def", "abc123def"), ("accessToken: abc123def456", "abc123def456"),
+    ("account number 12345678", "12345678"), ("password: p@ssw0rd!x", "p@ssw0rd!x"), ("(secret=abc123def456).", "abc123def456")])
+def test_account_identifiers(text, value):
+    spans = [s for s in P.find_spans(text, P.anchors()) if s[0] == "account"]
+    assert [text[a:b] for _, a, b in spans] == [value]
+
+
+@pytest.mark.parametrize("text", [
+    "IBAN: DE89 3704 0044 0532 0130 01", "Your account was closed in 2019.", "users 12 and 13", "account balance: 30 euros",
+    "the token economy of 2020", "passport control: open", "a secret: nobody knows"])
+def test_no_account_in_prose_or_with_wrong_check_digits(text):
+    assert P.find_spans(text, P.anchors()) == []
+
+
 def test_plain_prose_is_clean():
     assert P.find_spans("The user took 12 steps + 3.5 more: see https://example.com/news.", P.anchors()) == []
 

@@ -73,6 +73,26 @@ def test_too_few_labels_give_no_cutoff(spark):
     assert Q.judge(rows, Q.learn_cutoffs(rows, labels)).where("not kept").count() == 0
 
 
+def test_kept_rows_are_unchanged(spark):
+    # made-up columns named like the measures and verdicts
+    text = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, "en", -7, "x", None), (2, "short", "en", 1, "y", 3.0)],
+                                 "doc_id long, text string, lang string, n_lines int, kept string, step double")
+    kept = Q.keep_good(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert kept.schema == docs.schema and kept.collect() == [docs.first()]
+
+
+def test_query_keeps_good_documents(spark, sf_dir):
+    rows = {r["doc_id"]: r for r in Q.quality_verdicts(spark, sf_dir).collect()}
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}
+    assert rows.keys() == {r["doc_id"] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id").collect()}
+    assert not any(r["kept"] and r["base_failed"] for r in rows.values())
+    good = [r for i, r in rows.items() if labels.get(i) == 1 and not r["base_failed"]]
+    bad = [r for i, r in rows.items() if labels.get(i) == 0]
+    assert sum(r["kept"] for r in good) >= 0.97 * len(good)
+    assert sum(r["kept"] for r in bad) <= 0.6 * len(bad)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(5, 1), (5, 0), (None, 1), (7, None)], "doc_id long, quality int")
     kept = Q.keep_good(odd_docs, labels)
