@@ -20,7 +20,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents without the lines that ten or more sources share."""
+    """The same documents without the boilerplate that their sources share."""
     return boilerplate.remove_shared_lines(docs)
 
 
