@@ -91,13 +91,15 @@ def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], d
     unique per key, so the written row count must equal the number of dated
     orders; both are observed while the rows are written, without another scan.
     Orders with more than one source row per input are counted in
-    ``wh.reports[name]``.
+    ``wh.reports[name]``, and so are those set aside because they are too
+    large for the fact. These are stored as ``<name>_rejects``.
     """
     orders_seen = Observation("dated_orders")
+    too_large = Observation("too_large")
     written = Observation("fact_orders")
     fact = FX.fact_orders(source("order_headers"), source("order_lines"), source("order_assignments"),
                           source("delivery_delays"), source("campaign_transactions"), dims, wh.as_of,
-                          broadcast_bytes(wh), header_observation=orders_seen)
+                          broadcast_bytes(wh), header_observation=orders_seen, size_observation=too_large)
     fact = fact.observe(
         written,
         F.count(F.lit(1)).alias("rows"),
@@ -108,12 +110,15 @@ def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], d
     )
 
     def check() -> None:
-        report = dict(written.get) | {"dated_orders": orders_seen.get["orders"]}
+        report = dict(written.get) | {"dated_orders": orders_seen.get["orders"], "orders_set_aside": too_large.get["orders"]}
         wh.reports[name] = report
         if report["rows"] > report["dated_orders"]:
             raise DuplicateOrderError(f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
 
-    return wh.store(name, fact, check=check)
+    stored = wh.store(name, fact, check=check)
+    if wh.reports[name]["orders_set_aside"]:
+        wh.store(f"{name}_rejects", FX.oversized_orders(source("order_headers"), source("order_lines")))
+    return stored
 
 
 def fact_orders(wh: Warehouse) -> DataFrame:

@@ -162,6 +162,9 @@ def assemble_orders(headers, lines, assignments, delays, transactions, header_ob
 def order_measures(orders: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Quantity, price, revenue, campaign use, delivery and date keys per order.
 
+    Orders whose quantity or revenue the fact cannot hold get neither and are
+    marked ``is_oversized``.
+
     The exact whole-number operands of the roundings are projected first, so
     the rounding expressions refer to plain columns instead of repeating
     their operand trees.
@@ -176,10 +179,9 @@ def order_measures(orders: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) ->
         round_ratio(F.col("_gross_units"), F.col("_den"), 2, "decimal(14,2)"))
     unit_price = F.coalesce(round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(12,2)"),
                             F.lit(0).cast("decimal(12,2)"))
-    too_much = F.concat(F.lit("order "), F.col("order_id"), F.lit(" has a quantity or revenue too large to store: quantity "), tq)
-    overflow = (tq > MAX_QUANTITY) | (F.col("_gross_units") >= F.col("_den") * F.lit(MAX_REVENUE).cast(WHOLE))
-    quantity = F.when(tq.isNull(), 1).when(overflow, F.raise_error(too_much).cast("int")).otherwise(tq.try_cast("int"))
-    gross = F.when(overflow, F.raise_error(too_much).cast("decimal(14,2)")).otherwise(gross)
+    overflow = F.coalesce((tq > MAX_QUANTITY) | (F.col("_gross_units") >= F.col("_den") * F.lit(MAX_REVENUE).cast(WHOLE)), F.lit(False))
+    quantity = F.when(tq.isNull(), 1).when(~overflow, tq.try_cast("int"))
+    gross = F.when(~overflow, gross)
     if policy.mean_price_without_digits:
         mean_price = round_ratio(F.col("_cents"), F.col("_den"), 2, "decimal(14,2)")
         gross = F.when(tq.isNull() & ps.isNotNull(), mean_price).otherwise(gross)
@@ -193,6 +195,7 @@ def order_measures(orders: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) ->
                else embedded_id("first_raw_product", PREFIXES["product"]))
     arrival = arrival_date("estimated_arrival", "transaction_date")
     cols = {
+        "is_oversized": overflow,
         "quantity": quantity,
         "unit_price": unit_price,
         "gross_amount": gross,
@@ -220,15 +223,30 @@ def resolve_dimension(df: DataFrame, dim: DataFrame, entity: str, max_bytes: int
     return lookup_join(df, lookup, ref, "left", max_bytes).drop(ref)
 
 
+def oversized_orders(headers: DataFrame, lines: DataFrame, policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Dated orders too large for the fact, with their quantity and revenue in columns that hold them."""
+    orders = first_header(headers).select("order_id").join(line_summary(lines, policy.complete_lines_only), "order_id")
+    gross_units, den = units("price_sum") * F.col("total_quantity").cast(WHOLE), (F.col("priced_lines") * 100).cast(WHOLE)
+    sized = orders.select("order_id", F.col("total_quantity").cast("long").alias("quantity"),
+                          round_ratio(gross_units, den, 2, "decimal(38,2)").alias("gross_amount"),
+                          (gross_units >= den * F.lit(MAX_REVENUE).cast(WHOLE)).alias("too_dear"))
+    return sized.where((F.col("quantity") > MAX_QUANTITY) | F.col("too_dear")).drop("too_dear")
+
+
 def fact_orders(headers, lines, assignments, delays, transactions, dims: dict[str, DataFrame],
                 as_of, max_broadcast_bytes: int, header_observation=None,
-                policy: LoaderPolicy = DEFAULT_POLICY) -> DataFrame:
+                policy: LoaderPolicy = DEFAULT_POLICY, size_observation=None) -> DataFrame:
     """The stored order fact: report columns plus surrogate keys and fan-out counts.
 
+    Orders too large to store are left out and counted by ``size_observation``.
+
     ``policy`` selects how edge cases are treated (see :class:`LoaderPolicy`).
     """
     orders = order_measures(assemble_orders(headers, lines, assignments, delays, transactions,
                                             header_observation, policy), policy)
+    if size_observation is not None:
+        orders = orders.observe(size_observation, F.count_if("is_oversized").alias("orders"))
+    orders = orders.where(~F.col("is_oversized"))
     for entity in ("product", "merchant", "staff", "campaign", "customer"):
         orders = resolve_dimension(orders, dims[entity], entity, max_broadcast_bytes)
     orders = orders.withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))

@@ -1,14 +1,13 @@
-"""Bringing a stored warehouse up to date with newly loaded staging rows.
+"""Bringing a stored warehouse up to date with its staging tables.
 
 An update merges the dimensions (keys and vanished members stay), recomputes
-only the orders that new rows touch, and rebuilds the campaign fact and every
+only the orders whose rows are new, corrected or gone, and rebuilds the campaign fact and every
 mart. The new tables become current together at the end, so a run that fails
 leaves readers on the last complete one, and repeating a run changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,22 +16,16 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.ids import PREFIXES, embedded_id, first_digits_id, strict_id
 from shoplake.operators.merges import merge_type1
-from shoplake.operators.tables import upsert
 from shoplake.plans import build as B
+from shoplake.plans.changes import LEDGER, changed_orders
+from shoplake.plans.facts import FACT_ORDER_COLUMNS
 from shoplake.plans.run import run_warehouse
-from shoplake.plans.warehouse import ORDER_TABLES, Warehouse
+from shoplake.plans.warehouse import Warehouse
 
 ENTITIES = ("customer", "product", "merchant", "staff", "campaign")
 VALIDITY = ("effective_date", "end_date", "is_current", "created_at", "updated_at")
 
 
-def newest_loads(wh: Warehouse) -> dict[str, dt.datetime | None]:
-    """The newest ``loaded_at`` of each order-level staging table."""
-    newest = [wh.source(t).agg(F.lit(t).alias("name"), F.max("loaded_at").cast("timestamp_ntz").alias("newest"))
-              for t in ORDER_TABLES]
-    return {r["name"]: r["newest"] for r in reduce(DataFrame.union, newest).collect()}
-
-
 def merge_dimension(wh: Warehouse, entity: str, stored: DataFrame) -> DataFrame:
     """The stored dimension after overwriting known members and adding new ones."""
     snapshot = B.dimension_from_staging(wh, entity)
@@ -41,19 +34,9 @@ def merge_dimension(wh: Warehouse, entity: str, stored: DataFrame) -> DataFrame:
     return wh.store(f"dim_{entity}", merge_type1(stored.select(*snapshot.columns), snapshot, ident, key, attrs, wh.as_of))
 
 
-def touched_orders(wh: Warehouse, loaded_through: dict[str, dt.datetime | None],
-                   new_members: dict[str, DataFrame]) -> DataFrame:
-    """Ids of orders with rows loaded since the last run, or that name a member the dimensions lacked then.
-
-    Rows loaded at exactly the last run's newest load time count as new, since
-    that load may have gone on; recomputing an order twice does no harm.
-    """
-    ids = []
-    for table in ORDER_TABLES:
-        rows, mark = wh.source(table), loaded_through.get(table)
-        if mark is not None:
-            rows = rows.where(F.col("loaded_at") >= F.lit(str(mark)).cast("timestamp_ntz"))
-        ids.append(rows.select("order_id"))
+def touched_orders(wh: Warehouse, changed: DataFrame, new_members: dict[str, DataFrame]) -> DataFrame:
+    """Ids of ``changed`` orders, and of those that name a member the dimensions lacked before."""
+    ids = [changed]
     named_in = {
         "customer": ("order_headers", strict_id("user_id", PREFIXES["user"])),
         "product": ("order_lines", embedded_id("product_id", PREFIXES["product"])),
@@ -68,18 +51,28 @@ def touched_orders(wh: Warehouse, loaded_through: dict[str, dt.datetime | None],
     return reduce(DataFrame.union, ids).where(F.col("order_id").isNotNull()).distinct()
 
 
-def update_stored_layers(wh: Warehouse) -> None:
-    """Merge the dimensions of the last published run and upsert its order fact."""
+def update_stored_layers(wh: Warehouse, changed: DataFrame) -> None:
+    """Merge the dimensions of the last published run and bring the ``changed`` orders of its fact up to date."""
     before = {entity: wh.published(f"dim_{entity}") for entity in ENTITIES}
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         merged = dict(zip(ENTITIES, pool.map(lambda e: merge_dimension(wh, e, before[e]), ENTITIES)))
     new_members = {e: merged[e].select(f"{e}_id").join(before[e].select(f"{e}_id"), f"{e}_id", "left_anti")
                    for e in ENTITIES}
-    loaded_through = {name: r["loaded_through"] for name, r in wh.last_run().items() if r["version"] is None}
-    touched = wh.store("touched_orders", touched_orders(wh, loaded_through, new_members))
+    touched = wh.store("touched_orders", touched_orders(wh, changed, new_members))
     changes = B.store_orders(wh, "fact_orders_changes",
                              lambda table: wh.source(table).join(touched, "order_id", "left_semi"), merged)
-    wh.store("fact_orders", upsert(wh.published("fact_orders"), changes, "order_id"))
+    fact = wh.published("fact_orders")
+    wh.store("fact_orders", fact.join(touched, "order_id", "left_anti").unionByName(changes.select(*fact.columns)))
+
+
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose fact row was added, removed or changed between two states, with quantity and revenue in both."""
+    columns = [c for c in FACT_ORDER_COLUMNS if c != "updated_at"]
+    old, new = (df.select("order_id", F.struct(*columns).alias(name)) for df, name in ((before, "old"), (after, "new")))
+    change = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("changed")
+    values = [F.col(f"{state}.{c}").alias(f"{state}_{c}") for c in ("quantity", "net_amount") for state in ("old", "new")]
+    return old.join(new, "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "order_id", change.alias("change"), *values)
 
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -102,12 +95,13 @@ def update_warehouse(wh: Warehouse, fail_on_critical: bool = True) -> DataFrame:
     against the run before. With ``fail_on_critical``, tables that fail a
     critical quality check are not published.
     """
-    newest = newest_loads(wh)  # read first: rows that arrive during the run are new to the next one
+    known = wh.published(LEDGER) is not None
+    changed = changed_orders(wh)  # first of all: rows that arrive during the run are new to the next one
     reported = wh.published("daily_sales")
-    if reported is not None:
-        update_stored_layers(wh)
+    if reported is not None and known:
+        update_stored_layers(wh, changed)
     run_warehouse(wh, fail_on_critical)
     daily = B.daily_sales(wh)
     report = wh.store("restated_days", restated_days(daily.limit(0) if reported is None else reported, daily))
-    wh.publish(newest)
+    wh.publish()
     return report

@@ -21,7 +21,7 @@ import threading
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.cleanse import CALENDAR_END, CALENDAR_START
@@ -155,27 +155,27 @@ class Warehouse:
             self._written[name] = version
         return stored
 
-    def last_run(self) -> dict[str, Row]:
-        """Per name, what the newest published run recorded: a table's ``version``, or how far a source was loaded."""
+    def version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/v{version}")
+
+    def written_version(self, name: str) -> int:
+        """The version of table ``name`` that this run wrote last."""
+        return self._written[name]
+
+    def last_run(self) -> dict[str, int]:
+        """The version of each table in the newest published run."""
         record = self.previous(RUN_RECORD)
-        return {r["name"]: r for r in record.collect()} if record is not None else {}
+        return {r["name"]: r["version"] for r in record.collect() if r["version"] is not None} if record is not None else {}
 
     def published(self, name: str) -> DataFrame | None:
         """Table ``name`` as of the newest published run; tables of unfinished runs are not seen."""
-        entry = self.last_run().get(name)
-        return self.spark.read.parquet(f"{self.root}/{name}/v{entry['version']}") if entry else None
+        version = self.last_run().get(name)
+        return self.version(name, version) if version else None
 
-    def publish(self, loaded_through: dict[str, dt.datetime | None]) -> None:
-        """Make all tables that this run wrote current in one step, by writing one record of their versions.
-
-        ``loaded_through`` notes the newest load time read from each source.
-        """
-        entries = {name: (r["version"], r["loaded_through"]) for name, r in self.last_run().items()}
-        entries |= {name: (version, None) for name, version in self._written.items() if name != RUN_RECORD}
-        entries |= {source: (None, mark) for source, mark in loaded_through.items()}
-        self.store(RUN_RECORD, self.spark.createDataFrame(
-            [(name, *entry) for name, entry in entries.items()],
-            "name string, version int, loaded_through timestamp_ntz").coalesce(1))
+    def publish(self) -> None:
+        """Make all tables that this run wrote current in one step, by writing one record of their versions."""
+        versions = self.last_run() | {name: v for name, v in self._written.items() if name != RUN_RECORD}
+        self.store(RUN_RECORD, self.spark.createDataFrame(list(versions.items()), "name string, version int").coalesce(1))
 
     def begin_load(self) -> None:
         """Start a new load: every layer is built again from the staging tables when next asked for."""

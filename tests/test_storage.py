@@ -2,8 +2,10 @@
 
 import os
 import time
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.plans import build as B
 from shoplake.plans import jobs as J
@@ -68,16 +70,20 @@ def test_a_load_follows_the_staging_tables(spark, sf_dir, tmp_path):
 
 
 @pytest.mark.parametrize("quantity, price", [("2000000000", "0.01"), ("1500000000", "900.00")])
-def test_too_large_an_order_is_named(spark, sf_dir, tmp_path, quantity, price):
+def test_too_large_an_order_is_set_aside(spark, sf_dir, tmp_path, quantity, price):
     wh = Warehouse(spark, sf_dir, root=f"{tmp_path}/wh")
-    order = wh.source("order_headers").where("transaction_date is not null").first()["order_id"]
+    dated = wh.source("order_headers").where("transaction_date is not null")
+    order = dated.first()["order_id"]
     lines = wh.source("order_lines")
     line = spark.createDataFrame([(order, quantity, price)] * 2, "order_id string, quantity string, price string")
     big = lines.limit(0).unionByName(line.selectExpr("order_id", "quantity", "cast(price as decimal(10,2)) price"), allowMissingColumns=True)
     source = wh.source
     wh.source = lambda t: big if t == "order_lines" else source(t)
-    with pytest.raises(Exception, match=f"order {order} has a quantity or revenue too large"):
-        B.fact_orders(wh)
+    fact = B.fact_orders(wh)
+    assert fact.where(F.col("order_id") == order).count() == 0 and wh.reports["fact_orders"]["orders_set_aside"] == 1
+    assert fact.count() == dated.select("order_id").distinct().count() - 1  # it stops no other order
+    total = 2 * int(quantity)
+    assert [tuple(r) for r in wh.previous("fact_orders_rejects").collect()] == [(order, total, total * Decimal(price))]
 
 
 def test_new_files_with_old_timestamps_are_loaded(spark, tmp_path):

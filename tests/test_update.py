@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoplake.plans import build as B
 from shoplake.plans import facts as FX
 from shoplake.plans import update as U
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.changes import changed_orders
+from shoplake.plans.warehouse import ORDER_TABLES, Warehouse
 
 CUSTOMER_TABLES = ("customer_profiles", "customer_jobs", "customer_cards")
 STAFF_TABLE = "staff_master"
@@ -19,14 +20,14 @@ def runs(spark, sf_dir, tmp_path_factory):
 
     def early(table):
         rows = spark.read.parquet(f"{sf_dir}/{table}.parquet")
-        if table in U.ORDER_TABLES:
+        if table in ORDER_TABLES:
             return rows.where("loaded_at < timestamp_ntz '2023-07-01 00:00:00'")
         return rows.where("user_id not like '%7'") if table in CUSTOMER_TABLES else rows
 
     first = Warehouse(spark, sf_dir, root=root, as_of="2023-07-01", staging_reader=early)
-    newest = U.newest_loads(first)
+    U.changed_orders(first)
     B.fact_orders(first)
-    first.publish(newest)
+    first.publish()
     gone = first.published("dim_staff").agg(F.min("staff_id")).first()[0]
 
     def late(table):
@@ -34,7 +35,7 @@ def runs(spark, sf_dir, tmp_path_factory):
         return rows.where(~F.col("staff_id").rlike(f"^STAFF0*{gone}$")) if table == STAFF_TABLE else rows
 
     second = Warehouse(spark, sf_dir, root=root, as_of="2024-01-01", staging_reader=late)
-    U.update_stored_layers(second)
+    U.update_stored_layers(second, U.changed_orders(second))
     return first, second, gone
 
 
@@ -61,7 +62,7 @@ def test_readers_keep_the_last_published_run(runs):
     first, second, _ = runs
     before = second.published("fact_orders").count()
     assert before == first._stored["fact_orders"].count() < second._stored["fact_orders"].count()
-    second.publish(U.newest_loads(second))
+    second.publish()
     assert first.published("fact_orders").count() == second._stored["fact_orders"].count()
 
 
@@ -71,3 +72,24 @@ def test_restated_days(spark):
     after = spark.createDataFrame([("a", 1, None), ("b", 2, None), ("d", 1, None)], schema)
     assert {r["full_date"]: r["is_restated"] for r in U.restated_days(before, after).collect()} == {
         "a": False, "b": True, "c": True, "d": False}
+
+
+def test_changed_orders_are_found_whatever_their_load_time(spark, tmp_path):
+    # made-up batches: order 1 is corrected under its old load time, 2 loses a repeated row, 3 vanishes, 4 is new, 5 stays
+    row = "order_id string, price int, loaded_at string"
+    old = [("1", 5, "2023-01-01"), ("2", 5, "2023-01-02"), ("2", 5, "2023-01-02"), ("3", 5, "2023-02-01"), ("5", None, "2023-01-01")]
+    new = [("1", 6, "2023-01-01"), ("2", 5, "2023-01-02"), ("5", None, "2023-01-01"), ("4", 1, "2022-12-01")]
+
+    def run(rows):
+        tables = {t: spark.createDataFrame(rows if t == "order_lines" else [], row).selectExpr(
+            "order_id", "price", "cast(loaded_at as timestamp_ntz) loaded_at") for t in ORDER_TABLES}
+        wh = Warehouse(spark, "unused", root=str(tmp_path), staging_reader=tables.get)
+        found = sorted(r["order_id"] for r in changed_orders(wh).collect())
+        wh.publish()
+        return found
+
+    assert run(old) == ["1", "2", "3", "5"]
+    assert run(old) == []
+    assert run(new) == ["1", "2", "3", "4"]
+    assert run(new) == []
+    assert run(old) == ["1", "2", "3", "4"]
