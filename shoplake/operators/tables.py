@@ -64,6 +64,11 @@ def upsert_changed(target: DataFrame, source: DataFrame, key: str, watch: list[s
     return joined.select(*cols)
 
 
+def add_columns(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """``df`` with the columns it lacks, filled with their default; columns it has stay as they are."""
+    return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
+
+
 def update_from(target: DataFrame, source: DataFrame, key: list[str] | str,
                 assignments: dict[str, str]) -> DataFrame:
     """Set target columns from the matching source row; rows without a match are unchanged.

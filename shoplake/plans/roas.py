@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import round_amount_ratio, round_mean, round_percent, round_ratio, units
 from shoplake.operators.joins import lookup_join
+from shoplake.operators.keys import assign_surrogate_keys
+from shoplake.operators.tables import add_columns, update_from
 from shoplake.plans.marts import current
 
 DEFAULT_CAMPAIGN_COST = 100000
 COST_TYPE = "digital_marketing"
+DEFAULT_COST_TYPE = "marketing"  # of campaigns without a cost entry
 LEDGER_CATEGORY = "digital_ads"
 LEDGER_DESCRIPTION = "Facebook and Google Ads spending"
 LEDGER_SHARE_PERCENT = 80
@@ -94,6 +97,25 @@ def assign_campaign_costs(dim_campaign: DataFrame, cost_list: DataFrame | None,
     }).drop("listed_cost")
 
 
+def with_entered_costs(dim_campaign: DataFrame, snapshot: DataFrame, entries: DataFrame, as_of) -> DataFrame:
+    """A stored campaign dimension of any age brought up to date with its cost columns.
+
+    Columns that it lacks are added with their defaults, campaigns that only
+    ``snapshot`` has are added with new keys, and campaigns with amounts in
+    the dated cost ``entries`` get their sum. Stored keys stay, and repeating
+    it changes nothing.
+    """
+    defaults = {"campaign_cost": F.lit(0).cast("decimal(22,2)"), "cost_type": F.lit(DEFAULT_COST_TYPE),
+                "cost_last_updated": F.lit(as_of).cast("timestamp_ntz")}
+    opened = add_columns(dim_campaign, defaults)
+    missing = snapshot.join(opened.select("campaign_id"), "campaign_id", "left_anti").drop("campaign_key")
+    keys = assign_surrogate_keys(missing, opened, "campaign_id", "campaign_key").drop("is_new")
+    merged = opened.unionByName(add_columns(missing.join(keys, "campaign_id"), defaults).select(*opened.columns))
+    sums = entries.where("cost_amount is not null").groupBy("campaign_name").agg(
+        F.sum("cost_amount").cast("decimal(22,2)").alias("cost"), F.lit(COST_TYPE).alias("type"))
+    return update_from(merged, sums, "campaign_name", {"campaign_cost": "cost", "cost_type": "type"})
+
+
 def campaign_costs_report(costed: DataFrame) -> DataFrame:
     return current(costed).select("campaign_id", "campaign_name", "campaign_cost", "cost_type", "cost_last_updated")
 

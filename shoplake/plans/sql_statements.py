@@ -78,6 +78,8 @@ DEPENDS_ON: dict[str, list[str]] = {
     "quarantine_order_lines": ["dim_product"],
     "campaign_discount_cost": ["fact_orders"],
     "segment_sales_at_order_time": ["fact_orders"],
+    "delivery_backlog": [],
+    "campaign_spending_effect": ["fact_orders"],
 }
 
 

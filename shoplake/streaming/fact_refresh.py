@@ -41,6 +41,7 @@ class FactRefresher:
         self.spark = spark
         self.seen_path = f"{state_root}/seen_rows"
         self.log_path = f"{state_root}/fact_log"
+        self.rejects_path = f"{state_root}/fact_rejects"
         self.columns = columns
         self.fixed_dims = fixed_dims
         self.campaign_master = campaign_master
@@ -69,6 +70,8 @@ class FactRefresher:
                                sources["delivery_delays"], sources["campaign_transactions"], dims, self.as_of,
                                self.max_bytes)
         _write_partition(fresh.select(*FX.FACT_ORDER_COLUMNS), self.log_path, batch_id)
+        # orders that have become too large for the fact keep their last state there and are listed apart
+        _write_partition(FX.oversized_orders(sources["order_headers"], sources["order_lines"]), self.rejects_path, batch_id)
 
     def run(self, arrivals_dir: str, envelope_schema, checkpoint: str, max_files_per_trigger: int = 1) -> None:
         stream = (self.spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE)
