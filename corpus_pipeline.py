@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps;
 the last one returns their tokens. :func:`run` stores each stage's result in
 the shared folder before the next one starts, so a lost executor repeats only
-part of the running stage.
+part of the running stage, and deletes everything else that was stored for it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm import boilerplate, bpe, mixing, quality_rules, simhash
-from shoplake.session import materialize
+from shoplake.session import IntermediateTables, materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,6 +51,8 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``<folder>/documents.parquet``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), "stage")
+    with IntermediateTables(spark) as stored:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), "stage")
+            stored.keep_newest()
     return docs

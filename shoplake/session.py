@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,35 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+class IntermediateTables:
+    """The tables that :func:`materialize` stores while this block is open, in this thread.
+
+    A job in several steps opens it to delete what it no longer needs; only
+    tables made within the block are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def __enter__(self) -> IntermediateTables:
+        self._outer = _INTERMEDIATE.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _INTERMEDIATE.reset(self._outer)
+
+    def keep_newest(self) -> None:
+        """Delete all of them but the one stored last."""
+        for made in self.folders[:-1]:
+            where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+            where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+        del self.folders[:-1]
+
+
+_INTERMEDIATE: ContextVar[IntermediateTables | None] = ContextVar("intermediate_tables", default=None)
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
@@ -42,6 +72,8 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if intermediate := _INTERMEDIATE.get():
+        intermediate.folders.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
