@@ -1,14 +1,12 @@
--- Top campaign names by gross revenue, null revenue first, then by name.
-WITH g AS (
-    SELECT k.campaign_name, count(DISTINCT cf.order_id) AS total_orders,
-           CAST(sum(f.gross_amount) AS DECIMAL(24,2)) AS total_revenue,
-           CAST(round(CAST(avg(f.gross_amount) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS avg_order_value,
-           CAST(round(CAST(100 * count(*) FILTER (WHERE cf.availed) AS DECIMAL(38,10)) / count(*), 2) AS DECIMAL(7,2)) AS avail_rate
-    FROM fact_campaign_performance cf
-    JOIN (SELECT * FROM dim_campaign WHERE is_current) k ON k.campaign_id = cf.campaign_id
-    LEFT JOIN fact_orders f ON f.order_id = cf.order_id
-    GROUP BY k.campaign_name
+-- The campaign effectiveness table, ranked; its revenue is divided by the offers that belong to a known order.
+WITH known AS (
+    SELECT campaign_name, count(*) AS offers
+    FROM fact_campaign_performance SEMI JOIN fact_orders USING (order_id) JOIN dim_campaign USING (campaign_id)
+    WHERE is_current GROUP BY campaign_name
+), ranked AS (
+    SELECT *, row_number() OVER (ORDER BY total_revenue IS NOT NULL, total_revenue DESC, campaign_name)::INTEGER AS place
+    FROM campaign_effectiveness LEFT JOIN known USING (campaign_name)
 )
-SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, campaign_name) AS INTEGER) AS rank,
-       campaign_name, total_orders, total_revenue, avg_order_value, avail_rate
-FROM g QUALIFY rank <= 10
+SELECT place AS rank, campaign_name, total_orders, total_revenue,
+       round((total_revenue / offers)::DECIMAL(38,10), 2)::DECIMAL(18,2) AS avg_order_value, avail_rate
+FROM ranked WHERE place <= 10

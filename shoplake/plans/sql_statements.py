@@ -54,7 +54,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "slice_orders": ["orders_with_dimensions"],
     "fact_load_summary": ["fact_orders"],
     "fact_order_lines": ["dim_product"],
-    "campaign_leaderboard": ["fact_orders", "fact_campaign_performance"],
+    "campaign_leaderboard": ["campaign_effectiveness"],
     "top_merchants": ["merchant_performance"],
     "executive_kpis": ["orders_with_dimensions"],
     "warehouse_metrics": ["fact_orders"],
