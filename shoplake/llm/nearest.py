@@ -5,6 +5,8 @@ sample; every vector belongs to the nearest one. A cell's vectors are dealt
 into blocks of bounded size. Each query is first searched in one block of its
 own cell, which gives it a kth score to beat. It then goes to the other
 blocks of those cells whose centre and covering radius allow a higher score.
+Queries travel in groups that share their own blocks, and a block is copied
+only for the groups that have a query for it.
 Within a block, a cover tree over its vectors and one over the queries sent
 there are descended together; a pair of nodes is dropped when its best
 possible score is below the worst kth score in the query node.
@@ -112,14 +114,17 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def spread_centres(vectors: np.ndarray, cells: int = CELLS) -> np.ndarray:
-    """Vectors far from each other, each the farthest from those before it."""
+    """Vectors far from each other, each chosen as the farthest from those before it; neighbours follow one another."""
     centres, nearest = [vectors[0]], np.full(len(vectors), np.inf)
     while len(centres) < cells:
         nearest = np.minimum(nearest, np.linalg.norm(vectors - centres[-1], axis=1))
         if nearest.max() == 0:
             break
         centres.append(vectors[int(nearest.argmax())])
-    return np.array(centres)
+    ordered = [centres.pop(0)]
+    while centres:
+        ordered.append(centres.pop(int(np.linalg.norm(np.array(centres) - ordered[-1], axis=1).argmin())))
+    return np.array(ordered)
 
 
 def usable(vector: Column) -> Column:
@@ -141,6 +146,85 @@ def placed_in_cells(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.mapInArrow(run, "id long, vector array<long>, cell int, apart double")
 
 
+class Cells:
+    """The top level of the tree: centres, covering radii, and how the vectors and queries of each cell are dealt out."""
+
+    def __init__(self, centres: np.ndarray, rows: list):
+        rows = sorted(rows, key=lambda r: r["cell"])
+        self.ids = np.array([r["cell"] for r in rows])
+        self.centres, self.radii = centres[self.ids], np.array([r["radius"] for r in rows])
+        self.blocks = np.array([-(-r["n"] // BLOCK) for r in rows])
+        queries = np.array([r["queries"] for r in rows])
+        self.before = np.cumsum(queries) - queries  # queries in earlier cells
+        self.per_block = queries / self.blocks
+
+    def of_cell(self, values: np.ndarray) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for item in zip(self.ids.tolist(), values.tolist()) for x in item]), F.col("cell"))
+
+    def dealt(self, placed: DataFrame) -> DataFrame:
+        """Vectors with their ``block``, and the ``part`` of the queries in it: about ``BLOCK`` queries from adjoining blocks."""
+        block = F.pmod(F.xxhash64(F.lit(1), "id"), self.of_cell(self.blocks)).cast("int")
+        part = F.floor((self.of_cell(self.before) + F.col("block") * self.of_cell(self.per_block)) / BLOCK).cast("int")
+        return placed.select("id", "vector", "cell", block.alias("block")).withColumn("part", part)
+
+    def visits(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which query (by its row) goes to which cell and block: all that may hold a score as high as the one to beat,
+        but for the block it has seen."""
+        vectors = matrix(pa.chunked_array([batch.column("vector")]))
+        best = vectors @ self.centres.T + np.linalg.norm(vectors, axis=1)[:, None] * self.radii[None, :]
+        row, to = np.nonzero(best + 1e-6 >= batch.column("floor").to_numpy()[:, None])
+        times = self.blocks[to]
+        row, cell = np.repeat(row, times), np.repeat(self.ids[to], times).astype(np.int32)
+        block = (np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)).astype(np.int32)
+        new = (batch.column("cell").to_numpy()[row] != cell) | (batch.column("block").to_numpy()[row] != block)
+        return row[new], cell[new], block[new]
+
+    def sent(self, queries: DataFrame) -> DataFrame:
+        """Each query once per block that it has yet to search."""
+        def run(batches):
+            for batch in batches:
+                row, cell, block = self.visits(batch) if batch.num_rows else ([], [], [])
+                for at in range(0, len(row), 10_000):
+                    some = slice(at, at + 10_000)
+                    table = pa.Table.from_batches([batch.take(pa.array(row[some]))])
+                    for name, values in (("cell", cell), ("block", block)):
+                        table = table.set_column(table.column_names.index(name), name, pa.array(values[some]))
+                    yield from table.to_batches()
+
+        return queries.mapInArrow(run, queries.schema)
+
+    def visited(self, queries: DataFrame) -> DataFrame:
+        """The blocks that each part of the queries has yet to search."""
+        def run(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    row, cell, block = self.visits(batch)
+                    pairs = np.unique(np.stack([cell, block, batch.column("part").to_numpy()[row]], axis=1), axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, i]) for i in range(3)], names=["cell", "block", "part"])
+
+        return queries.mapInArrow(run, "cell int, block int, part int").distinct()
+
+
+def copied(vectors: DataFrame, visited: DataFrame) -> DataFrame:
+    """Each vector once for every part of the queries that searches its block."""
+    return vectors.drop("part").join(visited, ["cell", "block"]).select(*vectors.columns)
+
+
+def search(k: int):
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
+        return Search(left.column("id").to_numpy(), matrix(left.column("vector")), left.column("floor").to_numpy(),
+                      right.column("id").to_numpy(), matrix(right.column("vector")), k).table()
+    return run
+
+
+def meet(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` hits of each query in each block it is sent to."""
+    keys = ["cell", "block", "part"]
+    return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(search(k), HITS)
+
+
 def top_k(points: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The ``k`` highest inner products of each query with all other rows: query_id, rank, vec_id, score.
 
@@ -163,54 +247,15 @@ def top_k(points: DataFrame, is_query: Column, k: int) -> DataFrame:
     placed = materialize(placed_in_cells(points, centres), "cells")
 
     # one row per cell, of which there are at most CELLS
-    cells = {r["cell"]: r for r in placed.groupBy("cell").agg(
-        F.count("id").alias("n"), F.max("apart").alias("radius"), F.count_if(is_query).alias("queries")).collect()}
-    blocks = {c: -(-r["n"] // BLOCK) for c, r in cells.items()}
-    parts = max(1, -(-sum(r["queries"] for r in cells.values()) // BLOCK))
-    count = F.element_at(F.create_map(*[F.lit(x) for item in blocks.items() for x in item]), F.col("cell"))
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    data = placed.select("id", "vector", "cell", F.pmod(F.xxhash64(F.lit(1), "id"), count).cast("int").alias("block"),
-                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    queries = placed.where(is_query).select("id", "vector", "cell", F.pmod(F.xxhash64(F.lit(1), "id"), count).cast("int").alias("block"), part.alias("part"))
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
-        return Search(left.column("id").to_numpy(), matrix(left.column("vector")), left.column("floor").to_numpy(),
-                      right.column("id").to_numpy(), matrix(right.column("vector")), k).table()
-
-    def meet(queries: DataFrame) -> DataFrame:
-        keys = ["cell", "block", "part"]
-        return queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(search, HITS)
-
-    lowest = -float("inf")
-    home = materialize(meet(queries.withColumn("floor", F.lit(lowest))), "home")
+    cells = Cells(centres, placed.groupBy("cell").agg(
+        F.count("id").alias("n"), F.max("apart").alias("radius"), F.count_if(is_query).alias("queries")).collect())
+    vectors = cells.dealt(placed)
+    queries = vectors.where(is_query)
+    lowest = F.lit(-float("inf"))
+    home = materialize(meet(queries.withColumn("floor", lowest), vectors, k), "home")
     floors = home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("score") >= k, F.min("score")).cast("double").alias("floor"))
-    radii = np.array([[c, cells[c]["radius"]] for c in sorted(cells)])
-
-    def route(batches):
-        """Each query to every block that may hold a score as high as the one to beat, but for the one it has seen."""
-        which, radius = radii[:, 0].astype(int), radii[:, 1]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = matrix(pa.chunked_array([batch.column(1)]))
-            best = vectors @ centres[which].T + np.linalg.norm(vectors, axis=1)[:, None] * radius[None, :]
-            row, to = np.nonzero(best + 1e-6 >= batch.column(5).to_numpy()[:, None])
-            times = np.array([blocks[c] for c in which])[to]
-            row, cell = np.repeat(row, times), np.repeat(which[to], times)
-            block = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-            seen = (batch.column(2).to_numpy()[row] == cell) & (batch.column(3).to_numpy()[row] == block)
-            row, cell, block = row[~seen], cell[~seen], block[~seen]
-            for at in range(0, len(row), 10_000):
-                some = slice(at, at + 10_000)
-                sent = batch.take(pa.array(row[some]))
-                yield pa.RecordBatch.from_arrays(
-                    [sent.column(0), sent.column(1), pa.array(cell[some].astype(np.int32)), pa.array(block[some].astype(np.int32)), sent.column(4), sent.column(5)],
-                    names=sent.schema.names)
-
-    ready = queries.join(floors, "id", "left").select("id", "vector", "cell", "block", "part", F.coalesce("floor", F.lit(lowest)).alias("floor"))
-    away = meet(ready.mapInArrow(route, ready.schema))
+    ready = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", lowest))
+    away = meet(cells.sent(ready), copied(vectors, cells.visited(ready)), k)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (home.unionByName(away).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -36,6 +36,29 @@ def test_many_blocks_ties_and_copies(spark, monkeypatch, spread):
     assert got == by_hand(vectors, [i for i in vectors if i % 5 == 0], 7)
 
 
+def test_blocks_are_copied_only_for_queries_that_search_them(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK", 50)
+    copies, copied = [], N.copied
+
+    def counted(vectors, visited):
+        out = copied(vectors, visited)
+        copies.append((out.count(), vectors.count(), visited.count()))
+        return out
+
+    monkeypatch.setattr(N, "copied", counted)
+    rng = np.random.default_rng(5)
+    for clustered in (True, False):  # ten tight clusters in directions of their own, or vectors everywhere
+        vectors = {i: (rng.integers(-3, 4, 10) + (900 * np.eye(10, dtype=int)[i % 10] if clustered else rng.integers(-900, 900, 10))).tolist()
+                   for i in range(2000)}
+        points = spark.createDataFrame(list(vectors.items()), "id long, vector array<long>")
+        got = sorted(tuple(r) for r in N.top_k(points, F.col("id") % 3 == 0, 5).collect())
+        assert got == by_hand(vectors, [i for i in vectors if i % 3 == 0], 5)
+    (tight, rows, visits), (spread, _, _) = copies
+    parts = 667 // 50 + 1
+    assert visits <= tight < 0.25 * parts * rows  # a query searches the blocks of its own cluster
+    assert spread <= parts * rows
+
+
 def test_odd_vectors(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.5]), (1, None), (2, [nan, 1.0]), (3, [None, 1.0]), (4, [inf, 1.0]), (5, []), (6, [0.5, 0.5]),
