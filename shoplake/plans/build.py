@@ -19,6 +19,7 @@ from shoplake.plans import facts as FX
 from shoplake.plans.warehouse import Warehouse
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ORDER_MONTH = "coalesce(order_date_key div 100, 0)"  # yyyymm; late and corrected rows fall into few months
 
 
 class DuplicateOrderError(RuntimeError):
@@ -84,7 +85,8 @@ def entity_dims(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 # --------------------------------------------------------------------- facts
-def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], dims: dict[str, DataFrame],
+                 by_month: bool = False) -> DataFrame:
     """Order fact rows for the orders in ``source``'s tables, stored as ``name``; fails if an order id would repeat.
 
     The header rollup yields one row per dated order and every joined side is
@@ -92,7 +94,8 @@ def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], d
     orders; both are observed while the rows are written, without another scan.
     Orders with more than one source row per input are counted in
     ``wh.reports[name]``, and so are those set aside because they are too
-    large for the fact. These are stored as ``<name>_rejects``.
+    large for the fact. These are stored as ``<name>_rejects``. ``by_month``
+    stores the rows in parts that updates can replace one by one.
     """
     orders_seen = Observation("dated_orders")
     too_large = Observation("too_large")
@@ -115,7 +118,7 @@ def store_orders(wh: Warehouse, name: str, source: Callable[[str], DataFrame], d
         if report["rows"] > report["dated_orders"]:
             raise DuplicateOrderError(f"order fact has {report['rows']} rows for {report['dated_orders']} orders")
 
-    stored = wh.store(name, fact, check=check)
+    stored = wh.store_parts(name, fact, ORDER_MONTH, check=check) if by_month else wh.store(name, fact, check=check)
     if wh.reports[name]["orders_set_aside"]:
         wh.store(f"{name}_rejects", FX.oversized_orders(source("order_headers"), source("order_lines")))
     return stored
@@ -129,7 +132,7 @@ def fact_orders(wh: Warehouse) -> DataFrame:
     with wh.name_lock("fact_orders"):
         if wh.is_stored("fact_orders"):
             return wh._stored["fact_orders"]
-        return store_orders(wh, "fact_orders", wh.source, dims)
+        return store_orders(wh, "fact_orders", wh.source, dims, by_month=wh.keeps_tables)
 
 
 def load_facts(wh: Warehouse) -> dict[str, DataFrame]:

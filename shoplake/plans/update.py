@@ -1,8 +1,9 @@
 """Bringing a stored warehouse up to date with its staging tables.
 
-An update merges the dimensions (keys and vanished members stay), recomputes
-only the orders whose rows are new, corrected or gone, and rebuilds the campaign fact and every
-mart. The new tables become current together at the end, so a run that fails
+An update merges the dimensions (keys and vanished members stay) and recomputes
+only the orders whose rows are new, corrected or gone. Of the order fact it rewrites
+the months that hold such orders, and of the daily marts the days; the campaign
+fact and the other marts are rebuilt. The new tables become current together at the end, so a run that fails
 leaves readers on the last complete one, and repeating a run changes nothing.
 """
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from shoplake.functions.ids import PREFIXES, embedded_id, first_digits_id, strict_id
 from shoplake.operators.merges import merge_type1
 from shoplake.plans import build as B
+from shoplake.plans import marts as M
 from shoplake.plans.changes import LEDGER, changed_orders
 from shoplake.plans.facts import FACT_ORDER_COLUMNS
 from shoplake.plans.run import run_warehouse
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.warehouse import PART, WHOLE, Warehouse
 
 ENTITIES = ("customer", "product", "merchant", "staff", "campaign")
 VALIDITY = ("effective_date", "end_date", "is_current", "created_at", "updated_at")
@@ -61,8 +63,53 @@ def update_stored_layers(wh: Warehouse, changed: DataFrame) -> None:
     touched = wh.store("touched_orders", touched_orders(wh, changed, new_members))
     changes = B.store_orders(wh, "fact_orders_changes",
                              lambda table: wh.source(table).join(touched, "order_id", "left_semi"), merged)
+    refresh_days(wh, replace_orders(wh, touched, changes))
+
+
+def replace_orders(wh: Warehouse, touched: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put ``changes`` in the place of the ``touched`` orders; returns the days that had or have such an order.
+
+    Only the months of these days are written anew. To find them, the ids and
+    days of all orders are read, but no other column.
+    """
     fact = wh.published("fact_orders")
-    wh.store("fact_orders", fact.join(touched, "order_id", "left_anti").unionByName(changes.select(*fact.columns)))
+    days = wh.store("touched_days", fact.join(touched, "order_id", "left_semi").select("order_date_key")
+                    .union(changes.select("order_date_key")).distinct().coalesce(1))
+    months = {f"{PART}={r[0]}" for r in days.selectExpr(B.ORDER_MONTH).distinct().collect()}
+    parts = wh.last_run()["fact_orders"]
+    stale = {part: version for part, version in parts.items() if part in months or part == WHOLE}
+    rows = changes.select(*fact.columns)
+    if stale:
+        rows = rows.unionByName(wh.read_parts("fact_orders", stale).join(touched, "order_id", "left_anti"))
+    wh.store_parts("fact_orders", rows, B.ORDER_MONTH, kept={p: v for p, v in parts.items() if p not in stale})
+    return days
+
+
+def orders_on(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """The stored fact's orders on the given days, read from the parts of their months only."""
+    months = {f"{PART}={r[0]}" for r in days.selectExpr(B.ORDER_MONTH).distinct().collect()}
+    parts = {part: version for part, version in wh.written_parts("fact_orders").items() if part in months}
+    fact = wh.read_parts("fact_orders", parts) if parts else B.fact_orders(wh).limit(0)
+    return fact.join(F.broadcast(days), "order_date_key", "left_semi")  # one row per day
+
+
+def refresh_days(wh: Warehouse, days: DataFrame) -> None:
+    """Recompute the given days of the published daily marts; all other days keep their rows.
+
+    A mart that was not published, or was for another calendar, is left to be built in full.
+    """
+    calendar, known = B.dim_date(wh), wh.published("dim_date")
+    if known is None or known.count() != calendar.count() or known.exceptAll(calendar).count():
+        return
+    dates = F.broadcast(calendar.join(F.broadcast(days.withColumnRenamed("order_date_key", "date_key")), "date_key", "left_semi")
+                        .select("full_date"))
+    orders = orders_on(wh, days)
+    marts = {"daily_sales": lambda: M.daily_sales(orders, calendar),
+             "dashboard_summary": lambda: M.dashboard_summary(orders, calendar, B.fact_campaign_performance(wh))}
+    for name, of_days in marts.items():
+        before = wh.published(name)
+        if before is not None:
+            wh.store(name, before.join(dates, "full_date", "left_anti").unionByName(of_days()).coalesce(1))
 
 
 def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from shoplake.session import shared_work_dir
 
 DEFAULT_AS_OF = "2023-10-01 00:00:00"
 RUN_RECORD = "published_run"
+PART = "part"
+WHOLE = ""  # the part name of a table that is not stored in parts
 
 ORDER_TABLES = ("order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
 STAGING_TABLES = (
@@ -65,12 +67,13 @@ class Warehouse:
     ):
         self.spark = spark
         self.staging_dir = staging_dir.rstrip("/")
+        self.keeps_tables = root is not None
         self.root = (root or f"{shared_work_dir(spark)}/warehouse-{uuid.uuid4().hex[:12]}").rstrip("/")
         self.as_of = parse_as_of(as_of)
         self.calendar = calendar
         self._staging_reader = staging_reader
         self._stored: dict[str, DataFrame] = {}
-        self._written: dict[str, int] = {}
+        self._written: dict[str, dict[str, int]] = {}
         self._name_locks: dict[str, threading.RLock] = {}
         self.campaign_costs: DataFrame | None = None
         self._lock = threading.RLock()
@@ -135,6 +138,27 @@ class Warehouse:
         and a table can be rebuilt from itself. ``check`` runs after the
         write; if it raises, the new version is removed again.
         """
+        version = self._write(name, df, partition_by, check)
+        return self._register(name, {WHOLE: version})
+
+    def store_parts(self, name: str, df: DataFrame, part: str, kept: dict[str, int] | None = None,
+                    check: Callable[[], None] | None = None) -> DataFrame:
+        """Store table ``name`` as one folder per value of the SQL expression ``part``, so that an update can replace single parts.
+
+        The table then consists of ``df`` and of ``kept``, parts of earlier
+        versions that are neither read nor written here.
+        """
+        version = self._write(name, df.withColumn(PART, F.expr(part)), [PART], check)
+        target = f"{self.root}/{name}/v{version}"
+        fs, folder = self._folder(target)
+        made = [entry.getPath().getName() for entry in fs.listStatus(folder) if entry.isDirectory()]
+        if not made and not kept:  # a table without rows still has columns
+            made = ["no_rows"]
+            df.limit(0).write.parquet(f"{target}/{made[0]}")
+        return self._register(name, (kept or {}) | dict.fromkeys(made, version))
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None, check: Callable[[], None] | None) -> int:
+        """Write ``df`` as the next version of table ``name`` and return its number."""
         version = max(self.versions(name), default=0) + 1
         target = f"{self.root}/{name}/v{version}"
         if partition_by:
@@ -149,33 +173,51 @@ class Warehouse:
                 fs, made = self._folder(target)
                 fs.delete(made, True)
                 raise
-        stored = self.spark.read.parquet(target)
+        return version
+
+    def _register(self, name: str, parts: dict[str, int]) -> DataFrame:
+        stored = self.read_parts(name, parts)
         with self._lock:
             self._stored[name] = stored
-            self._written[name] = version
+            self._written[name] = parts
         return stored
 
+    def read_parts(self, name: str, parts: dict[str, int]) -> DataFrame:
+        """The given parts of table ``name``, each from the version that holds it."""
+        return self.spark.read.parquet(*[f"{self.root}/{name}/v{version}/{part}".rstrip("/") for part, version in parts.items()])
+
     def version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}/v{version}")
+        return self.read_parts(name, {WHOLE: version})
 
     def written_version(self, name: str) -> int:
         """The version of table ``name`` that this run wrote last."""
+        return self._written[name][WHOLE]
+
+    def written_parts(self, name: str) -> dict[str, int]:
+        """The parts of table ``name`` as this run left them, and the version that holds each."""
         return self._written[name]
 
-    def last_run(self) -> dict[str, int]:
-        """The version of each table in the newest published run."""
+    def last_run(self) -> dict[str, dict[str, int]]:
+        """For each table of the newest published run, the version that holds each of its parts."""
         record = self.previous(RUN_RECORD)
-        return {r["name"]: r["version"] for r in record.collect() if r["version"] is not None} if record is not None else {}
+        if record is None:
+            return {}
+        tables: dict[str, dict[str, int]] = {}
+        for r in record.where("version is not null").collect():
+            # records of warehouses from before tables had parts name whole tables only
+            tables.setdefault(r["name"], {})[r[PART] if PART in record.columns else WHOLE] = r["version"]
+        return tables
 
     def published(self, name: str) -> DataFrame | None:
         """Table ``name`` as of the newest published run; tables of unfinished runs are not seen."""
-        version = self.last_run().get(name)
-        return self.version(name, version) if version else None
+        parts = self.last_run().get(name)
+        return self.read_parts(name, parts) if parts else None
 
     def publish(self) -> None:
         """Make all tables that this run wrote current in one step, by writing one record of their versions."""
-        versions = self.last_run() | {name: v for name, v in self._written.items() if name != RUN_RECORD}
-        self.store(RUN_RECORD, self.spark.createDataFrame(list(versions.items()), "name string, version int").coalesce(1))
+        tables = self.last_run() | {name: parts for name, parts in self._written.items() if name != RUN_RECORD}
+        rows = [(name, part, version) for name, parts in tables.items() for part, version in parts.items()]
+        self.store(RUN_RECORD, self.spark.createDataFrame(rows, f"name string, {PART} string, version int").coalesce(1))
 
     def begin_load(self) -> None:
         """Start a new load: every layer is built again from the staging tables when next asked for."""

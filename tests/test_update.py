@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import build as B
 from shoplake.plans import facts as FX
+from shoplake.plans import marts as M
 from shoplake.plans import update as U
 from shoplake.plans.changes import changed_orders
 from shoplake.plans.warehouse import ORDER_TABLES, Warehouse
@@ -27,6 +28,8 @@ def runs(spark, sf_dir, tmp_path_factory):
     first = Warehouse(spark, sf_dir, root=root, as_of="2023-07-01", staging_reader=early)
     U.changed_orders(first)
     B.fact_orders(first)
+    B.daily_sales(first)
+    B.dashboard_summary(first)
     first.publish()
     gone = first.published("dim_staff").agg(F.min("staff_id")).first()[0]
 
@@ -47,6 +50,47 @@ def test_an_update_equals_a_full_load(spark, sf_dir, runs, tmp_path):
     assert want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
 
 
+def same_rows(got, want):
+    return want.exceptAll(got).count() == 0 and got.exceptAll(want).count() == 0
+
+
+def test_daily_marts_after_an_update_equal_full_ones(runs):
+    second = runs[1]
+    fact, calendar = B.fact_orders(second), B.dim_date(second)
+    for name, full in (("daily_sales", M.daily_sales(fact, calendar)),
+                       ("dashboard_summary", M.dashboard_summary(fact, calendar, B.fact_campaign_performance(second)))):
+        assert same_rows(second._stored[name], full)
+
+
+def test_a_small_update_writes_only_the_months_it_touches(spark, tmp_path):
+    # made-up orders: 1 moves from January to March, 2 vanishes and leaves its month empty, 3 and 4 stay
+    row = "order_id string, order_date_key int, net_amount decimal(10,2)"
+    old = spark.createDataFrame([("1", 20230105, None), ("2", 20230207, None), ("3", 20230302, None), ("4", 20230409, None),
+                                 ("5", None, None), ("6", 20230106, None)], row)
+    first = Warehouse(spark, "unused", root=str(tmp_path))
+    first.store_parts("fact_orders", old, B.ORDER_MONTH)
+    first.publish()
+
+    second = Warehouse(spark, "unused", root=str(tmp_path))
+    touched = spark.createDataFrame([("1",), ("2",)], "order_id string")
+    days = U.replace_orders(second, touched, spark.createDataFrame([("1", 20230301, None)], row))
+    assert {r[0] for r in days.collect()} == {20230105, 20230207, 20230301}
+    assert second.written_parts("fact_orders") == {
+        "part=202301": 2, "part=202303": 2, "part=202304": 1, "part=0": 1}
+    assert {(r[0], r[1]) for r in B.fact_orders(second).collect()} == {
+        ("1", 20230301), ("3", 20230302), ("4", 20230409), ("5", None), ("6", 20230106)}
+    assert {r["order_id"] for r in U.orders_on(second, days).collect()} == {"1"}
+    assert all("part=202301" in f or "part=202303" in f for f in U.orders_on(second, days).inputFiles() if "fact_orders" in f)
+    assert first.published("fact_orders").count() == 6  # readers keep the old parts until the update is published
+
+    second.publish()
+    third = Warehouse(spark, "unused", root=str(tmp_path))
+    everything = third.published("fact_orders").select("order_id")
+    U.replace_orders(third, everything, old.limit(0))
+    third.publish()
+    assert first.published("fact_orders").count() == 0 and first.published("fact_orders").columns == old.columns
+
+
 def test_dimensions_keep_keys_and_vanished_members(runs):
     first, second, gone = runs
     for entity in U.ENTITIES:
