@@ -5,7 +5,8 @@ end-of-document id closes each document. Files are listed without their
 content and read in blocks, many tasks to a file, so a file may be larger than
 any machine's memory. Each block is searched for that id in one vectorised comparison, and documents that
 cross a block boundary are stitched by a prefix scan over the blocks of a
-file, which carries the last boundary and the number of documents forward.
+file. It sees one row per block, with its last boundary and its number of
+boundaries, however many documents there are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.session import ship_package
+from shoplake.session import materialize, ship_package
 
 BLOCK_BYTES = 1 << 20
 TASK_BLOCKS = 16  # blocks that a task reads, on average
@@ -86,18 +87,20 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, token_type: st
                 tokens = np.frombuffer(read(name, block, size) if data is None else data, token_type)
                 ends = np.flatnonzero(tokens == end_id) + block * (block_bytes // width)
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, 1).columns[:2], pa.array([len(tokens)], pa.int64()),
-                                                  pa.array([ends], pa.list_(pa.int64()))], names=["file", "block", "size", "ends"])
+                                                  pa.array([len(ends)], pa.int64()), pa.array(ends[-1:].tolist() or [None], pa.int64()),
+                                                  pa.array([ends], pa.list_(pa.int64()))], names=["file", "block", "size", "n_ends", "last_end", "ends"])
 
-    found = listed.mapInArrow(scan, "file string, block int, size long, ends array<long>")
+    found = materialize(listed.mapInArrow(scan, "file string, block int, size long, n_ends long, last_end long, ends array<long>"), "ends")
     blocks = Window.partitionBy("file").orderBy("block")
     before = blocks.rowsBetween(Window.unboundedPreceding, -1)
     final = F.lead("block").over(blocks).isNull()
-    stitched = found.select(
-        "file", "ends", F.coalesce(F.last(F.try_element_at("ends", F.lit(-1)), ignorenulls=True).over(before) + 1, F.lit(0)).alias("open"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
+    summaries = found.select(
+        "file", "block", F.coalesce(F.last("last_end", ignorenulls=True).over(before) + 1, F.lit(0)).alias("open"),
+        F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("earlier"),
         F.when(final, F.sum("size").over(blocks)).alias("total"))
+    stitched = found.select("file", "block", "last_end", "ends").join(summaries, ["file", "block"])
     # a last block that does not close its document gets one more end, past the file
-    closing = F.when(F.col("total") > F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("open")), F.array("total")).otherwise(F.array().cast("array<long>"))
+    closing = F.when(F.col("total") > F.coalesce(F.col("last_end") + 1, F.col("open")), F.array("total")).otherwise(F.array().cast("array<long>"))
     each = stitched.withColumn("all", F.concat("ends", closing)).select("file", "open", "earlier", "total", "all", F.posexplode("all").alias("at", "end"))
     start = F.when(F.col("at") == 0, F.col("open")).otherwise(F.get("all", F.col("at") - 1) + 1)
     return each.select("file", (F.col("earlier") + F.col("at")).alias("document"), start.alias("start"),

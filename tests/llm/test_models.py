@@ -1,4 +1,5 @@
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -52,6 +53,18 @@ def test_odd_rows_and_missing_labels(spark, odd_docs, no_docs, score):
     assert score(no_docs, some).count() == 0
 
 
+@pytest.mark.parametrize("query, label, threshold", [(toxicity.toxicity_scores, "toxic", 0.5), (quality_model.quality_scores, "quality", 0.3)])
+def test_queries_over_stored_tables(spark, made_up, tmp_path, query, label, threshold):
+    docs, labels = made_up
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = query(spark, str(tmp_path)).join(labels, "doc_id").collect()
+    assert len(rows) == 1500 and all(r["held_out"] == (crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
+    assert all(r["predicted"] == (r["score"] >= threshold) for r in rows)
+    held_out = [r for r in rows if r["held_out"]]
+    assert sum(r["predicted"] == r[label] for r in held_out) > 0.9 * len(held_out)
+
+
 def test_context_sums_match_a_loop():
     index = quality_model.index_vectors()
     rows, apart = np.array([5, 9, 5, 7, 7, 1]), np.array([0, 0, 0, 0, 1, 1])
