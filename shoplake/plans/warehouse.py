@@ -29,7 +29,7 @@ from shoplake.session import shared_work_dir
 
 DEFAULT_AS_OF = "2023-10-01 00:00:00"
 RUN_RECORD = "published_run"
-PART = "part"
+PART = "stored_part"  # names the folders of a table that is stored in parts
 WHOLE = ""  # the part name of a table that is not stored in parts
 
 ORDER_TABLES = ("order_headers", "order_lines", "order_assignments", "delivery_delays", "campaign_transactions")
@@ -125,9 +125,17 @@ class Warehouse:
         return found
 
     def previous(self, name: str) -> DataFrame | None:
-        """The newest complete version of table ``name``, also one that an earlier run stored."""
+        """The newest complete version of table ``name``, also one that an earlier run stored.
+
+        Not for tables stored in parts: their newest version may hold only some, see :meth:`published`.
+        """
         complete = [v for v, done in self.versions(name).items() if done]
-        return self.spark.read.parquet(f"{self.root}/{name}/v{max(complete)}") if complete else None
+        if not complete:
+            return None
+        newest = self.spark.read.parquet(f"{self.root}/{name}/v{max(complete)}")
+        if PART in newest.columns:
+            raise ValueError(f"{name} is stored in parts; read it with published()")
+        return newest
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
               check: Callable[[], None] | None = None) -> DataFrame:
@@ -205,7 +213,7 @@ class Warehouse:
         tables: dict[str, dict[str, int]] = {}
         for r in record.where("version is not null").collect():
             # records of warehouses from before tables had parts name whole tables only
-            tables.setdefault(r["name"], {})[r[PART] if PART in record.columns else WHOLE] = r["version"]
+            tables.setdefault(r["name"], {})[r["part"] if "part" in record.columns else WHOLE] = r["version"]
         return tables
 
     def published(self, name: str) -> DataFrame | None:
@@ -217,7 +225,7 @@ class Warehouse:
         """Make all tables that this run wrote current in one step, by writing one record of their versions."""
         tables = self.last_run() | {name: parts for name, parts in self._written.items() if name != RUN_RECORD}
         rows = [(name, part, version) for name, parts in tables.items() for part, version in parts.items()]
-        self.store(RUN_RECORD, self.spark.createDataFrame(rows, f"name string, {PART} string, version int").coalesce(1))
+        self.store(RUN_RECORD, self.spark.createDataFrame(rows, "name string, part string, version int").coalesce(1))
 
     def begin_load(self) -> None:
         """Start a new load: every layer is built again from the staging tables when next asked for."""

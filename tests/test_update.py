@@ -76,11 +76,13 @@ def test_a_small_update_writes_only_the_months_it_touches(spark, tmp_path):
     days = U.replace_orders(second, touched, spark.createDataFrame([("1", 20230301, None)], row))
     assert {r[0] for r in days.collect()} == {20230105, 20230207, 20230301}
     assert second.written_parts("fact_orders") == {
-        "part=202301": 2, "part=202303": 2, "part=202304": 1, "part=0": 1}
+        "stored_part=202301": 2, "stored_part=202303": 2, "stored_part=202304": 1, "stored_part=0": 1}
     assert {(r[0], r[1]) for r in B.fact_orders(second).collect()} == {
         ("1", 20230301), ("3", 20230302), ("4", 20230409), ("5", None), ("6", 20230106)}
     assert {r["order_id"] for r in U.orders_on(second, days).collect()} == {"1"}
-    assert all("part=202301" in f or "part=202303" in f for f in U.orders_on(second, days).inputFiles() if "fact_orders" in f)
+    assert all("stored_part=202301" in f or "stored_part=202303" in f for f in U.orders_on(second, days).inputFiles() if "fact_orders" in f)
+    with pytest.raises(ValueError, match="published"):
+        second.previous("fact_orders")
     assert first.published("fact_orders").count() == 6  # readers keep the old parts until the update is published
 
     second.publish()
