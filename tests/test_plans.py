@@ -5,7 +5,7 @@ import re
 from shoplake.plans import build as B
 from shoplake.plans import facts as FX
 from shoplake.plans import marts as M
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.warehouse import ORDER_TABLES, Warehouse
 
 
 def plan_text(df) -> str:
@@ -41,3 +41,16 @@ def test_marts_aggregate_before_joining_the_calendar(spark, sf_dir):
     opt = optimized_text(daily)
     # the join sits above the aggregate of the fact
     assert opt.find("Join") < opt.find("Aggregate")
+
+
+def test_the_jvm_compiles_every_method_of_the_order_fact(spark, sf_dir, capsys):
+    """It only interprets methods whose bytecode is longer than 8,000 bytes."""
+    wh = Warehouse(spark, sf_dir)
+    fact = FX.fact_orders(*map(wh.source, ORDER_TABLES), B.entity_dims(wh), wh.as_of, B.broadcast_bytes(wh))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
