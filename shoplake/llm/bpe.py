@@ -165,7 +165,7 @@ class Encoder:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids, as little-endian unsigned 32-bit integers, of text without white space."""
-        if max(chunk) < "\u0250":
+        if max(chunk, default="") < "\u0250":
             pieces = PIECES.findall(chunk.lower())
             if not (chunk.isascii() and chunk.isprintable()):
                 pieces = ["".join([self.symbols[b] for b in piece.encode()]) for piece in pieces]

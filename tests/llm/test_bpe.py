@@ -36,7 +36,7 @@ def test_any_text_encodes_like_the_library(real, text):
 
 
 def test_special_cases(real):
-    for text in ["", " ", "it's THE<|endoftext|>end <|startoftext|>", "ΟΔΟΣ İstanbul é x\x1cy\x85z", "=" * 500,
+    for text in ["", " ", "\x1f\r", "it's THE<|endoftext|>end <|startoftext|>", "ΟΔΟΣ İstanbul é x\x1cy\x85z", "=" * 500,
                  "a" * 3000, "가 ½ ² १२ 漢字仮名", "<|endoftext|><|ENDOFTEXT|>", "don'tll'd 've"]:
         check(real, text)
 
