@@ -5,7 +5,8 @@ Rows of the five order-level tables arrive as files of one envelope schema
 
 1. appends its rows to the table of rows seen so far (one partition per
    batch, replaced if the batch is replayed);
-2. finds the orders it touches and reads all seen rows of just those orders;
+2. finds the orders it touches, and those of them that earlier batches had rows of;
+   only for these few are rows of earlier batches looked up;
 3. recomputes their fact rows with the same plan as the full load;
 4. appends them to the fact log as this batch's partition.
 
@@ -16,12 +17,14 @@ stream checkpoint; replayed batches overwrite their own partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup_join
 from shoplake.plans import facts as FX
 from shoplake.plans import dimensions as D
 from shoplake.plans.warehouse import ORDER_TABLES
+from shoplake.session import materialize
 from shoplake.streaming.ingest import MAX_FILE_AGE
 
 BATCH_COL = "refresh_batch"
@@ -49,15 +52,22 @@ class FactRefresher:
         self.as_of = as_of
         self.max_bytes = max_bytes
 
-    def seen(self, table: str) -> DataFrame:
-        rows = self.spark.read.parquet(self.seen_path).where(F.col("table") == table)
-        return rows.select(*self.columns[table])
+    def rows_of_touched_orders(self, batch_id: int) -> dict[str, DataFrame]:
+        """Per table, all rows seen so far of the orders that the batch has rows of.
+
+        Most orders arrive within one batch. Joining only the others to the
+        earlier rows keeps that side small, so the history is not shuffled.
+        """
+        seen = self.spark.read.parquet(self.seen_path).where(F.col("order_id").isNotNull())
+        arrived, earlier = seen.where(F.col(BATCH_COL) == batch_id), seen.where(F.col(BATCH_COL) != batch_id)
+        returning = materialize(earlier.select("order_id").distinct().join(
+            arrived.select("order_id").distinct(), "order_id", "left_semi"), "returning_orders")
+        rows = arrived.unionByName(lookup_join(earlier, returning, "order_id", "left_semi", self.max_bytes))
+        return {t: rows.where(F.col("table") == t).select(*self.columns[t]) for t in ORDER_TABLES}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, self.seen_path, batch_id)
-        touched = (self.spark.read.parquet(self.seen_path).where(F.col(BATCH_COL) == batch_id)
-                   .select("order_id").where(F.col("order_id").isNotNull()).distinct())
-        sources = {t: self.seen(t).join(touched, "order_id", "left_semi") for t in ORDER_TABLES}
+        sources = self.rows_of_touched_orders(batch_id)
         dims = dict(self.fixed_dims)
         # Merchants and campaigns are those named on orders. A touched order's own assignment and
         # campaign rows are among its seen rows, so dimensions built from the touched orders' rows
@@ -66,12 +76,14 @@ class FactRefresher:
             sources["order_assignments"], self.merchant_master, self.as_of, self.max_bytes), "merchant_key")
         dims["campaign"] = D.with_surrogate_key(D.dim_campaign(
             sources["campaign_transactions"], self.campaign_master, self.as_of, self.max_bytes), "campaign_key")
+        too_large = Observation()
         fresh = FX.fact_orders(sources["order_headers"], sources["order_lines"], sources["order_assignments"],
                                sources["delivery_delays"], sources["campaign_transactions"], dims, self.as_of,
-                               self.max_bytes)
+                               self.max_bytes, size_observation=too_large)
         _write_partition(fresh.select(*FX.FACT_ORDER_COLUMNS), self.log_path, batch_id)
         # orders that have become too large for the fact keep their last state there and are listed apart
-        _write_partition(FX.oversized_orders(sources["order_headers"], sources["order_lines"]), self.rejects_path, batch_id)
+        if too_large.get["orders"]:
+            _write_partition(FX.oversized_orders(sources["order_headers"], sources["order_lines"]), self.rejects_path, batch_id)
 
     def run(self, arrivals_dir: str, envelope_schema, checkpoint: str, max_files_per_trigger: int = 1) -> None:
         stream = (self.spark.readStream.schema(envelope_schema).option("maxFileAge", MAX_FILE_AGE)
