@@ -40,14 +40,16 @@ EVERY = 16  # one window in so many starts a chunk
 BITMAP_BITS = 27  # 16 MB
 TEXTS = 256  # texts parsed together
 HELD = 1 << 17  # distinct chunks counted in a task before they are passed on
+COUNTED = 1 << 16  # distinct chunks whose phrases are counted together
 
 #: No phrase crosses punctuation or line ends; they become a byte that UTF-8 never uses.
 BREAK = b"\xff"
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 STEP = np.uint64(0x9E3779B97F4A7C15)
+MAX_NUMBER = 2**63 - 1
 
 
-def word_hashes(words: list[bytes] | list[str]) -> np.ndarray:
+def word_hashes(words: list[bytes] | list[str] | np.ndarray) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -128,6 +130,24 @@ def mark(phrases: DataFrame, bits: int) -> np.ndarray:
     return bitmap
 
 
+def larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``COUNTED`` or a little more, so that fewer phrases are passed on several times."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= COUNTED:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def renumbered(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """``values`` with equal ones replaced by equal numbers from 0 on, and how many different ones there are."""
+    found = pa.array(values).dictionary_encode()
+    return found.indices.to_numpy().astype(np.int64), len(found.dictionary)
+
+
 def phrases_in(batch: pa.RecordBatch, size: int, known: np.ndarray | None, bits: int) -> pa.RecordBatch:
     """The phrases of ``size`` words in a batch of the dictionary, and how often each occurs.
 
@@ -143,20 +163,27 @@ def phrases_in(batch: pa.RecordBatch, size: int, known: np.ndarray | None, bits:
     # phrases start before the overlap with the next chunk and end within their own
     starts = np.flatnonzero((place < batch["own"].to_numpy()[row]) & (place + size <= lengths[row]))
     if known is not None and len(starts):
-        shorter = phrase_hashes(word_hashes(words.dictionary.to_pylist())[ids], size - 1)
-        seeds = word_hashes(langs.dictionary.to_pylist())[lang_ids[row[starts]]]
+        shorter = phrase_hashes(word_hashes(words.dictionary.to_numpy(zero_copy_only=False))[ids], size - 1)
+        seeds = word_hashes(langs.dictionary.to_pylist())
 
         def likely(at: np.ndarray) -> np.ndarray:
-            slots = (shorter[at] ^ seeds) >> np.uint64(64 - bits)
-            return known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+            slots = (shorter[at] ^ seeds[lang_ids[row[at]]]) >> np.uint64(64 - bits)
+            return (known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-        starts = starts[(likely(starts) & likely(starts + 1)).astype(bool)]
+        starts = starts[likely(starts)]
+        starts = starts[likely(starts + 1)]
 
-    phrase = lang_ids[row[starts]]
-    for k in range(size):  # numbers the distinct phrases of one word more each time
-        _, first, phrase = np.unique(phrase * len(words.dictionary) + ids[starts + k], return_index=True, return_inverse=True)
-    times = np.bincount(phrase, batch["times"].to_numpy()[row[starts]], len(first)).astype(np.int64)
-    at = starts[first]
+    # a phrase's number is made of those of its language and words, and is replaced by a smaller one before it outgrows 64 bits
+    phrase, many = lang_ids[row[starts]], len(langs.dictionary)
+    for k in range(size):
+        if many * len(words.dictionary) > MAX_NUMBER:
+            phrase, many = renumbered(phrase)
+        phrase = phrase * len(words.dictionary) + ids[starts + k]
+        many *= len(words.dictionary)
+    phrase, many = renumbered(phrase)
+    times = np.bincount(phrase, batch["times"].to_numpy()[row[starts]], many).astype(np.int64)
+    at = np.zeros(many, np.int64)
+    at[phrase] = starts  # any place where the phrase stands
     text = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(ids[at + k])) for k in range(size)], " ")
     return pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(row[at])), text, pa.array(times)], names=["lang", "phrase", "times"])
 
@@ -166,7 +193,7 @@ def count_phrases(dictionary: DataFrame, size: int, shorter: DataFrame | None, m
     known = None if shorter is None else dictionary.sparkSession.sparkContext.broadcast(mark(shorter, bits))
 
     def run(batches):
-        for batch in batches:
+        for batch in larger(batches):
             yield phrases_in(batch, size, known and known.value, bits)
 
     counted = (dictionary.mapInArrow(run, "lang string, phrase string, times long").groupBy("lang", "phrase")

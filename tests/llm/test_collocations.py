@@ -2,6 +2,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from shoplake.llm import collocations as C
 
@@ -54,6 +55,20 @@ def test_chunks_cover_every_phrase_once():
     assert found == want and chunks > 20  # some pieces were cut
 
 
+def test_phrases_are_passed_on_once_for_several_small_batches(monkeypatch):
+    rows = pa.RecordBatch.from_pydict({"lang": ["en", "fr"] * 3, "chunk": ["a b c d e", "a b c d e"] * 3,
+                                       "own": pa.array([5] * 6, pa.int32()), "times": [1, 10] * 3})
+    small = [rows.slice(at, 1) for at in range(rows.num_rows)]
+    assert [batch.num_rows for batch in C.larger(iter(small))] == [6]
+    monkeypatch.setattr(C, "COUNTED", 4)
+    assert [batch.num_rows for batch in C.larger(iter(small))] == [4, 2]
+    for largest in (C.MAX_NUMBER, 10):  # the second renumbers phrases at every word
+        monkeypatch.setattr(C, "MAX_NUMBER", largest)
+        counted = C.phrases_in(pa.concat_batches(small), 4, None, 27).to_pylist()
+        assert sorted(tuple(row.values()) for row in counted) == [
+            ("en", "a b c d", 3), ("en", "b c d e", 3), ("fr", "a b c d", 30), ("fr", "b c d e", 30)]
+
+
 def test_report_over_tables(spark, sf_dir):
     rows = [(r["lang"], r["text"]) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
     got = sorted(tuple(r) for r in C.phrase_report(spark, sf_dir).collect())
