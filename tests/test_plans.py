@@ -32,6 +32,13 @@ def test_order_fact_plan(spark, sf_dir):
     assert sum(1 for s in shuffles if s.startswith("order_id")) <= 5
 
 
+def test_first_rows_read_only_the_columns_that_decide(spark, sf_dir):
+    wh = Warehouse(spark, sf_dir)
+    for first in (FX.first_assignment(wh.source("order_assignments")), FX.first_delay(wh.source("delivery_delays")),
+                  FX.first_campaign_row(wh.source("campaign_transactions"))):
+        assert "loaded_at" not in plan_text(first).split("ReadSchema")[1]
+
+
 def test_marts_aggregate_before_joining_the_calendar(spark, sf_dir):
     wh = Warehouse(spark, sf_dir)
     daily = M.daily_sales(B.fact_orders(wh), B.dim_date(wh))

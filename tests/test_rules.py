@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.cleanse import arrival_date, clean_quantity
 from shoplake.functions.ids import first_digits_id, strict_id
-from shoplake.functions.numeric import round_ratio
+from shoplake.functions.numeric import round_ratio, round_row_mean, units
 from shoplake.operators.ranking import global_rank
 from shoplake.operators.tables import upsert_changed
 from shoplake.plans import dimensions as D
@@ -65,6 +65,15 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
         assert r == want == _exact(n, d), (n, d, r, want)
 
 
+def test_means_per_row_are_rounded_once(spark):
+    rng = random.Random(11)
+    cases = [("0.01", 2), ("-0.01", 2), ("0.03", 2), ("10.00", 0), (None, 0), ("9999999999999999999999.99", 1), ("49999999999.99", 10**10)]
+    cases += [(str(decimal.Decimal(rng.randint(-10**rng.randint(1, 13), 10**13)) / 100), rng.randint(1, 10**5)) for _ in range(300)]
+    rows = spark.createDataFrame(cases, "t string, n long").select(F.col("t").cast("decimal(24,2)"), "n")
+    exact = round_ratio(units("t"), F.col("n") * 100, 2, "decimal(24,2)")
+    assert rows.where(~exact.eqNullSafe(round_row_mean("t", "n", "decimal(24,2)"))).count() == 0
+
+
 def _exact(n: int, d: int) -> decimal.Decimal:
     q, rem = divmod(abs(n) * 100 * 2 + d, 2 * d)
     value = decimal.Decimal(q) / 100
